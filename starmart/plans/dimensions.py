@@ -19,6 +19,18 @@ from starmart.operators.type1 import type1_upsert
 LINE_ATTRIBUTES = ["line_name", "is_ring_line", "delay_propensity", "line_category"]
 STATION_TYPE2 = ["station_name", "location_category"]
 STATION_TYPE1 = ["is_major_hub"]
+STATION_COLUMNS = [
+    "station_key",
+    "station_id",
+    "station_name",
+    "is_major_hub",
+    "location_category",
+    "effective_start_date",
+    "effective_end_date",
+    "is_current",
+    "insert_date",
+    "modified_date",
+]
 WEATHER_COLUMNS = [
     "weather_key",
     "ts",
@@ -100,7 +112,8 @@ def reduce_station_batch(feed: DataFrame, batch_id: int) -> DataFrame:
 
 def upsert_stations(current: DataFrame | None, batch: DataFrame, load_ts: datetime) -> DataFrame:
     """Mixed Type 1 / Type 2 station upsert: name and location versioned, hub flag in place."""
-    return scd_mixed_apply(current, batch, "station_id", STATION_TYPE2, STATION_TYPE1, "station_key", load_ts)
+    nxt = scd_mixed_apply(current, batch, "station_id", STATION_TYPE2, STATION_TYPE1, "station_key", load_ts)
+    return nxt.select(*STATION_COLUMNS)
 
 
 def classify_stations(current: DataFrame | None, batch: DataFrame) -> DataFrame:
