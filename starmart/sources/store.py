@@ -106,6 +106,23 @@ class TableStore:
         target = f"{self.root}/{name}/v{nxt:06d}{'r' if replace else 'a'}"
         df.write.mode("errorifexists").partitionBy(column).parquet(target)
 
+    def write_empty_partitions(self, name: str, schema, column: str, values: list) -> None:
+        """Record that partitions ``values`` of ``name`` are now empty (a replace version of them)."""
+        folder = self._Path(f"{self.root}/{name}")
+        numbers = []
+        if self._fs.exists(folder):
+            for status in self._fs.listStatus(folder):
+                m = _PART_VERSION.match(status.getPath().getName())
+                if m:
+                    numbers.append(int(m.group(1)))
+        nxt = max(numbers) + 1 if numbers else 1
+        target = f"{self.root}/{name}/v{nxt:06d}r"
+        data = [f for f in schema.fieldNames() if f != column]
+        empty = self.spark.createDataFrame([], schema.simpleString()).select(*data)
+        for v in values:
+            empty.write.mode("errorifexists").parquet(f"{target}/{column}={v}")
+        self.mark(f"{name}/v{nxt:06d}r/_SUCCESS")
+
     def read_partitions(self, name: str, column: str, values: list | None = None) -> DataFrame | None:
         """Current rows of a partitioned table, optionally only the partitions in ``values``."""
         versions = self._part_versions(name)
