@@ -482,3 +482,23 @@ def incident_window_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     incidents = dims.prepare_incidents(read_source(spark, source_dir, "incident_log"), wh.dim_line)
     return reports.incident_window_trips(wh, incidents, 3)
 
+
+
+def station_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations grouped into connected parts of the network by the trips run between them."""
+    from starmart.operators.graph import connected_components
+
+    shared_dir(spark)
+    trips = reports.star_trips(warehouse(spark, source_dir), with_stations=True)
+    comps = connected_components(trips.select("start_station_id", "end_station_id"), "start_station_id", "end_station_id")
+    return comps.select(F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size")
+
+
+RISK_CUTOFF = datetime(2024, 10, 1)
+
+
+def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay probability of trips from October on, from a model fitted on the earlier trips."""
+    from starmart.plans.model import delay_risk_scores
+
+    return delay_risk_scores(warehouse(spark, source_dir), RISK_CUTOFF)
