@@ -56,7 +56,16 @@ INCIDENT_COLUMNS = [
 # -- batches -------------------------------------------------------------------------------------
 def batch_ids(feed: DataFrame) -> list[int]:
     """The extraction runs of a feed in ascending order (a handful of values)."""
-    return [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
+    return [b for b, _ in batch_load_times(feed)]
+
+
+def batch_load_times(feed: DataFrame) -> list[tuple[int, datetime]]:
+    """Each extraction run with its load time (greatest extraction time), in ascending order.
+
+    One aggregation; the result has one row per extraction run, so it is small by construction.
+    """
+    rows = feed.groupBy("batch_id").agg(F.max("extracted_at").alias("t")).orderBy("batch_id").collect()
+    return [(r[0], r[1]) for r in rows]
 
 
 def batch_load_time(feed: DataFrame, batch_id: int) -> datetime:

@@ -170,6 +170,9 @@ def append_new_trips(store: TableStore, resolved: DataFrame, load_ts: datetime)
         start = max_key(existing, "trip_key")
     else:
         start = 0
+    # Key assignment reads its input more than once (size, boundaries, numbering): materialise
+    # the new trips once instead of repeating the anti-join.
+    rows = store.write("_new_trips", rows)
     keyed = assign_keys(rows, "trip_id", "trip_key", start, ordered=True)
     out = keyed.select(*FACT_COLUMNS, month_key(F.col("scheduled_departure")).alias(PARTITION_COLUMN))
     store.write_partitions(FACT_TABLE, out, PARTITION_COLUMN)

@@ -46,41 +46,63 @@ def parsed_delay(text: Column | str) -> Column:
     return F.when(valid_integer_text(c), F.trim(c).try_cast("int"))
 
 
-def derive_trip_columns(rows: DataFrame) -> DataFrame:
-    """Typed, derived trip columns from raw delivery rows (no validation or deduplication)."""
-    dep = parse_timestamp(F.col("scheduled_departure_time"))
-    delay = parsed_delay("delay_minutes")
-    cancelled = text_flag("is_cancelled")
+def typed_trip_columns(rows: DataFrame) -> DataFrame:
+    """Raw delivery rows with departure, delay and flags parsed once; ``_valid`` marks rows whose
+    departure and delay text are valid."""
     return rows.select(
         F.col("trip_id"),
         F.col("line_id"),
         F.col("start_station_id"),
         F.col("end_station_id"),
-        dep.alias("scheduled_departure"),
-        date_key(dep).alias("date_key"),
-        hour_bucket(dep).alias("departure_hour"),
-        delay.alias("delay_minutes"),
+        parse_timestamp(F.col("scheduled_departure_time")).alias("scheduled_departure"),
+        parsed_delay("delay_minutes").alias("delay_minutes"),
         text_flag("is_delayed").alias("is_delayed"),
-        cancelled.alias("is_cancelled"),
+        text_flag("is_cancelled").alias("is_cancelled"),
         text_flag("is_peak_hour").alias("is_peak_hour"),
-        delay_category(delay, cancelled).alias("delay_category"),
+        valid_integer_text(F.col("delay_minutes")).alias("_delay_ok"),
+    ).withColumn("_valid", F.col("scheduled_departure").isNotNull() & F.col("_delay_ok"))
+
+
+def derived_trip_columns(typed: DataFrame) -> DataFrame:
+    """The prepared trip columns from typed rows (calendar key, hour, bands and score)."""
+    dep = F.col("scheduled_departure")
+    return typed.select(
+        "trip_id",
+        "line_id",
+        "start_station_id",
+        "end_station_id",
+        "scheduled_departure",
+        date_key(dep).alias("date_key"),
+        hour_bucket(dep).alias("departure_hour"),
+        "delay_minutes",
+        "is_delayed",
+        "is_cancelled",
+        "is_peak_hour",
+        delay_category("delay_minutes", "is_cancelled").alias("delay_category"),
         time_of_day(F.hour(dep)).alias("time_of_day"),
-        performance_score(delay, cancelled).alias("performance_score"),
+        performance_score("delay_minutes", "is_cancelled").alias("performance_score"),
     )
 
 
+def derive_trip_columns(rows: DataFrame) -> DataFrame:
+    """Typed, derived trip columns from raw delivery rows (no validation or deduplication)."""
+    return derived_trip_columns(typed_trip_columns(rows))
+
+
 def latest_deliveries(trip_feed: DataFrame) -> DataFrame:
     """One raw row per trip_id: latest received_at, ties to the greatest remaining columns."""
     return latest_per_key(trip_feed, ["trip_id"], ["received_at"])
 
 
 def prepare_trips(trip_feed: DataFrame, keep_received_at: bool = False) -> DataFrame:
-    """One typed, derived row per trip whose latest delivery is valid."""
-    latest = latest_deliveries(trip_feed).filter(
-        parse_timestamp(F.col("scheduled_departure_time")).isNotNull()
-        & valid_integer_text(F.col("delay_minutes"))
-    )
-    prepared = derive_trip_columns(latest)
+    """One typed, derived row per trip whose latest delivery is valid.
+
+    The latest delivery is chosen first; a trip whose latest delivery is invalid is dropped even
+    when an earlier delivery was valid.
+    """
+    latest = latest_deliveries(trip_feed)
+    typed = typed_trip_columns(latest).filter(F.col("_valid"))
+    prepared = derived_trip_columns(typed)
     if keep_received_at:
         return prepared.join(latest.select("trip_id", "received_at"), "trip_id")
     return prepared

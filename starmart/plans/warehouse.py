@@ -88,10 +88,9 @@ def _record_batch(spark: SparkSession, store: TableStore, dim: str, done: set[in
 def _apply_batches(spark: SparkSession, store: TableStore, dim: str, feed: DataFrame, reduce, upsert) -> None:
     """Apply a feed's batches in ascending order, each once, writing the state after each."""
     done = _applied_batches(store, dim)
-    for batch_id in dims.batch_ids(feed):
+    for batch_id, load_ts in dims.batch_load_times(feed):
         if batch_id in done:
             continue
-        load_ts = dims.batch_load_time(feed, batch_id)
         store.write(dim, upsert(store.read(dim), reduce(feed, batch_id), load_ts))
         done.add(batch_id)
         _record_batch(spark, store, dim, done)
