@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.plans.calendar import build_calendar
+from starmart.plans.schemas import WAREHOUSE_SCHEMAS
 from starmart.plans.fact import FACT_TABLE, append_new_trips, quarantine_rows, read_fact, resolve_trips
 from starmart.plans.trips import prepare_trips
 from starmart.sources.payloads import flatten_payloads
@@ -107,6 +108,7 @@ def load_warehouse(
 
     Returns one row per warehouse table with its row count after the load.
     """
+    create_tables(spark, store)
     stage_sources(spark, source_dir, store)
 
     def staged(name: str) -> DataFrame:
@@ -138,6 +140,21 @@ def load_warehouse(
     return table_row_counts(wh)
 
 
+def create_tables(spark: SparkSession, store: TableStore) -> None:
+    """Create each dimension table, empty and with its declared schema, where it is absent."""
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        if not store.has(name):
+            store.write(name, spark.createDataFrame([], schema))
+
+
+def register_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register every warehouse table as a temporary view, so it can be queried with SQL."""
+    names = WAREHOUSE_TABLES + ["fact_trip_quarantine"]
+    for name in names:
+        wh.table(name).createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in names]
+
+
 def table_row_counts(wh: Warehouse) -> DataFrame:
     """One row per warehouse table with its current row count."""
     names = WAREHOUSE_TABLES + ["fact_trip_quarantine"]

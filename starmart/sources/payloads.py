@@ -65,3 +65,10 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write normalised hourly rows as a headed CSV extract into a new folder."""
     rows.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def read_payloads_json(spark, path: str) -> DataFrame:
+    """Read saved forecast-archive responses (one JSON object per line) with the declared schema."""
+    from starmart.sources.raw import WEATHER_PAYLOADS
+
+    return spark.read.schema(WEATHER_PAYLOADS).json(path)
