@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,20 +25,21 @@ def max_key(df: DataFrame | None, key_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def _ordered_bucket(df: DataFrame, key: str, buckets: int) -> Column:
-    """Order-preserving bucket of a numeric key from approximate quantile boundaries."""
+def _ordered_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: an order-preserving bucket of a numeric key from approximate quantiles.
+
+    The boundaries (``buckets - 1`` values) are the only data brought to the driver; the lookup
+    of each row's bucket is a binary search in the JVM (``Bucketizer``), not a chain of
+    expressions.  Casting the key to double is monotone, so buckets never break the key order.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(key, probs, 0.5 / buckets)))
-    if not bounds:
-        return F.lit(0)
-    # Binary search over the sorted boundaries, expressed as nested conditionals (depth log2(n)).
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.col(key) < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
+    splits = [-math.inf, *[float(b) for b in bounds], math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket_value")
+    keyed = df.withColumn("_key_value", F.col(key).cast("double"))
+    return bucketizer.transform(keyed).withColumn("_bucket", F.col("_bucket_value").cast("int")).drop(
+        "_key_value", "_bucket_value"
+    )
 
 
 def assign_keys(
@@ -57,12 +59,11 @@ def assign_keys(
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
-        bucket = F.lit(0)
+        with_bucket = df.withColumn("_bucket", F.lit(0))
     elif ordered:
-        bucket = _ordered_bucket(df, natural_key, buckets)
+        with_bucket = _ordered_bucket(df, natural_key, buckets)
     else:
-        bucket = F.pmod(F.xxhash64(F.col(natural_key)), F.lit(buckets))
-    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
+        with_bucket = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(natural_key)), F.lit(buckets)).cast("int"))
     sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running total is a window over at most `buckets` rows.
     offsets = sizes.select(

@@ -8,6 +8,7 @@ rows (one per line, day or category) or over salted partitions.
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -297,13 +298,15 @@ def rolling_line_delay(wh: Warehouse, days: int = 7) -> DataFrame:
     )
 
 
-def worst_trips_per_line(wh: Warehouse, k: int = 3, salt_buckets: int = 64) -> DataFrame:
+def worst_trips_per_line(wh: Warehouse, k: int = 3, rows_per_group: int = 2_000_000) -> DataFrame:
     """The ``k`` most delayed trips per line (delay descending, then trip id).
 
     A line can hold a large share of all trips, so candidates are first cut to ``k`` per (line,
-    salt) group, then ranked per line; no task ever sorts a whole line.
+    salt) group, then ranked per line.  The number of salt values grows with the fact, so even a
+    line holding every trip is split into groups of about ``rows_per_group`` rows.
     """
     t = star_trips(wh).select("line_id", "trip_id", "delay_minutes", "scheduled_departure")
+    salt_buckets = max(64, math.ceil(wh.fact().count() / rows_per_group))
     order = [F.col("delay_minutes").desc_nulls_last(), F.col("trip_id").asc()]
     salted = t.withColumn("_salt", F.pmod(F.xxhash64("trip_id"), F.lit(salt_buckets)))
     local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("line_id", "_salt").orderBy(*order))).filter(

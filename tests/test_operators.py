@@ -109,3 +109,13 @@ def test_lookup_never_changes_row_count(spark):
     out = lookup_key(facts, dim, [("line_id", "line_id")], "line_key", "line_key")
     got = {r.trip_id: r.line_key for r in out.collect()}
     assert got == {1: 10, 2: 20, 3: None, 4: None}
+
+
+def test_ordered_keys_with_clustered_ids(spark):
+    # Made-up ids: two dense clusters far apart, so equal-width buckets would be badly skewed.
+    low = spark.range(0, 1500).select(F.col("id").alias("trip_id"))
+    high = spark.range(0, 1500).select((F.col("id") + F.lit(10**12)).alias("trip_id"))
+    ids = low.unionByName(high)
+    keyed = assign_keys(ids.repartition(5), "trip_id", "k", 0, ordered=True, rows_per_bucket=200)
+    got = sorted((r.trip_id, r.k) for r in keyed.collect())
+    assert [k for _, k in got] == list(range(1, 3001))
