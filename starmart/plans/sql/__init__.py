@@ -22,3 +22,8 @@ def reference_sql(name: str) -> str:
     views = (_HERE / "warehouse_views.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
     return f"WITH {views}\n{body}"
+
+
+def with_views(select: str) -> str:
+    """A DuckDB query that runs ``select`` over the shared warehouse views."""
+    return f"WITH {(_HERE / 'warehouse_views.sql').read_text()}\n{select}"
