@@ -2,16 +2,18 @@
 
 A job reads the extracts, builds (or reuses) the warehouse it needs in the session's shared
 folder, and returns its result as a DataFrame.  The warehouse for one set of inputs is built once
-per shared folder: its location is derived from the input files' paths, sizes and modification
-times, and a finished build is recorded with a marker table, so later jobs on the same inputs
-read the stored star instead of loading it again.
+per shared folder: its location is derived from the library version and the input files' paths,
+sizes and modification times, and a finished build is recorded with a marker table, so later jobs
+on the same inputs read the stored star instead of loading it again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +41,22 @@ from starmart.sources.store import TableStore
 _build_lock = threading.Lock()
 
 
+def _code_version() -> str:
+    """Digest of the library's own source, so a changed library never reuses an older build."""
+    digest = hashlib.sha256()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the library version and of the input files' paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
+    digest.update(_code_version().encode())
     for name in sorted(SOURCE_SCHEMAS):
         path = jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name))
         fs = path.getFileSystem(conf)
@@ -55,21 +69,39 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     return digest.hexdigest()[:20]
 
 
+def _finished_build(spark: SparkSession, base: str) -> str | None:
+    """A finished build under ``base`` (the first in name order), or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    builds = sorted(st.getPath().toString() for st in fs.listStatus(path) if st.isDirectory())
+    for build in builds:
+        if TableStore(spark, build).has("_loaded"):
+            return build
+    return None
+
+
 def warehouse(spark: SparkSession, source_dir: str, completed: bool = False) -> Warehouse:
     """The stored warehouse for ``source_dir``, loaded on first use.
 
     With ``completed=True`` the completion feed has also been applied to the fact (kept in a
-    separate warehouse so that the freshly loaded fact stays available as it was loaded).
+    separate warehouse so that the freshly loaded fact stays available as it was loaded).  Each
+    build goes to its own folder and is marked finished at the end, so concurrent jobs never write
+    into each other's tables; any finished build of the same inputs is reused.
     """
-    root = f"{shared_dir(spark)}/warehouse-{_fingerprint(spark, source_dir)}{'-completed' if completed else ''}"
-    store = TableStore(spark, root)
+    base = f"{shared_dir(spark)}/warehouse-{_fingerprint(spark, source_dir)}{'-completed' if completed else ''}"
     with _build_lock:
-        if not store.has("_loaded"):
+        found = _finished_build(spark, base)
+        if found is None:
+            store = TableStore(spark, f"{base}/build-{uuid.uuid4().hex}")
             load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR)
             if completed:
                 comp.apply_completions(store, read_source(spark, source_dir, "completion_feed"), DEFAULT_LOAD_TS)
             store.write("_loaded", spark.createDataFrame([(1,)], "done int"))
-    return Warehouse(store)
+            found = store.root
+    return Warehouse(TableStore(spark, found))
 
 
 def _without_partition(df: DataFrame) -> DataFrame:
@@ -79,7 +111,7 @@ def _without_partition(df: DataFrame) -> DataFrame:
 # -- sources and staging -------------------------------------------------------------------------
 def stage_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the six raw extracts unchanged and report each staging table's row count."""
-    store = TableStore(spark, f"{shared_dir(spark)}/staging-{_fingerprint(spark, source_dir)}")
+    store = TableStore(spark, f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}")
     return stage_sources(spark, source_dir, store)
 
 
@@ -209,7 +241,7 @@ def classify_station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     all earlier batches.
     """
     feed = read_source(spark, source_dir, "station_feed")
-    store = TableStore(spark, f"{shared_dir(spark)}/station-replay-{_fingerprint(spark, source_dir)}")
+    store = TableStore(spark, f"{shared_dir(spark)}/station-replay-{uuid.uuid4().hex}")
     ids = dims.batch_ids(feed)
     frames = []
     current = None
@@ -251,8 +283,6 @@ def weather_source_disagreement(spark: SparkSession, source_dir: str) -> DataFra
 # -- fact ----------------------------------------------------------------------------------------
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole load into a new warehouse and report every table's size."""
-    import uuid
-
     store = TableStore(spark, f"{shared_dir(spark)}/warehouse-run-{uuid.uuid4().hex}")
     load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR)
     return table_row_counts(Warehouse(store))

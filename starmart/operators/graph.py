@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shared_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """Label every node of ``edges`` with the smallest node id of its component.
@@ -19,6 +21,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     Returns ``node``, ``component`` and ``component_size``.  Edges are undirected; self-loops and
     repeated edges are harmless.  Ids compare by their natural (for text: plain binary) order.
     """
+    shared_dir(edges.sparkSession)
     und = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
