@@ -165,8 +165,19 @@ def time_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flatten_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One normalised row per hour of every accepted weather payload."""
-    return flatten_payloads(read_source(spark, source_dir, "weather_payloads"))
+    """One normalised row per hour of every accepted weather payload.
+
+    The run also records the rejected payloads with their reasons and exports the normalised rows
+    as a headed CSV extract, both in a new folder under the shared folder.
+    """
+    from starmart.sources.payloads import export_csv
+
+    payloads = read_source(spark, source_dir, "weather_payloads")
+    store = TableStore(spark, f"{shared_dir(spark)}/payloads-{uuid.uuid4().hex}")
+    store.write("rejected_payloads", rejected_payloads(payloads))
+    rows = store.write("weather_hours", flatten_payloads(payloads))
+    export_csv(rows, store.folder("weather_hours_csv"))
+    return rows
 
 
 def rejected_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,8 +192,13 @@ def prepare_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every trip delivery that fails validation, with the first rule it breaks."""
-    return trip_plans.invalid_trip_rows(read_source(spark, source_dir, "trip_feed"))
+    """Every trip delivery that fails validation, with the first rule it breaks.
+
+    The rows are written to a delivery quarantine table (a new folder under the shared folder)
+    and returned as stored.
+    """
+    store = TableStore(spark, f"{shared_dir(spark)}/delivery-quarantine-{uuid.uuid4().hex}")
+    return store.write("trip_delivery_quarantine", trip_plans.invalid_trip_rows(read_source(spark, source_dir, "trip_feed")))
 
 
 def duplicate_trip_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,10 +64,12 @@ def completed_fact(fact: DataFrame, completions: DataFrame, load_ts: datetime) -
 def apply_completions(store: TableStore, feed: DataFrame, load_ts: datetime) -> list[int]:
     """Apply a completion feed to the stored fact; returns the departure months rewritten.
 
-    Months affected are those holding a trip named by the feed or a trip without a create time.
+    Notices whose time does not parse are written to ``completion_quarantine``.  Months affected
+    are those holding a trip named by the feed or a trip without a create time.
     The list of months is small (one value per month of departures) and is the only thing
     collected to the driver.  Only those months are rewritten, as one replace version.
     """
+    store.write("completion_quarantine", completion_quarantine(feed))
     fact = read_fact(store)
     if fact is None:
         return []

@@ -341,11 +341,10 @@ def incident_window_trips(wh: Warehouse, incidents: DataFrame, hours: int = 3) -
     on (line, departure hour): each incident is expanded to the hours its window touches, then
     the exact bounds are applied.
     """
-    inc = incidents.filter(F.col("line_key").isNotNull() & F.col("incident_start").isNotNull()).select(
-        "incident_id", "line_key", "incident_start"
-    )
+    inc = incidents.filter(F.col("line_key").isNotNull()).select("incident_id", "line_key", "incident_start")
     start_s = epoch_seconds("incident_start")
-    expanded = inc.select(
+    # An incident whose start does not parse keeps its row (no trips fall in its window).
+    expanded = inc.filter(F.col("incident_start").isNotNull()).select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("_h"),
     ).withColumn("_hour_s", (F.floor(start_s / 3600) + F.col("_h")) * 3600)
@@ -395,7 +394,9 @@ def approx_distinct_routes_by_line(wh: Warehouse, rsd: float = 0.01, exact_below
 
     A HyperLogLog++ sketch (relative error ``rsd``) estimates every line; lines whose estimate is
     below ``exact_below`` are recounted exactly from their distinct routes, which are few by
-    definition.  The list of such lines is bounded by the number of lines.
+    definition.  The set of such lines has at most one row per loaded line (every fact row's line
+    is in the line dimension), so broadcasting it is bounded by the dimension.  The estimate is one
+    aggregation that the final plan reuses for both branches.
     """
     t = star_trips(wh, with_stations=True)
     route = F.concat_ws("\u0001", F.col("start_station_id"), F.col("end_station_id"))
@@ -404,10 +405,8 @@ def approx_distinct_routes_by_line(wh: Warehouse, rsd: float = 0.01, exact_below
         F.approx_count_distinct(route, rsd).alias("_approx"),
     )
     small = approx.filter(F.col("_approx") < exact_below).select("line_id")
-    if fits_broadcast(small):
-        small = F.broadcast(small)
     exact = (
-        t.join(small, "line_id", "left_semi")
+        t.join(F.broadcast(small), "line_id", "left_semi")
         .select("line_id", "start_station_id", "end_station_id")
         .distinct()
         .groupBy("line_id")

@@ -3,5 +3,5 @@ SELECT i.incident_id, i.line_id, count(f.trip_id) AS trips_in_window,
 FROM dim_incident i
 LEFT JOIN fact f ON f.line_id = i.line_id AND f.scheduled_departure >= i.incident_start
                 AND f.scheduled_departure < i.incident_start + INTERVAL 3 HOUR
-WHERE i.line_id IS NOT NULL AND i.incident_start IS NOT NULL
+WHERE i.line_id IS NOT NULL
 GROUP BY 1, 2
