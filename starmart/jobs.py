@@ -513,6 +513,8 @@ incidents_by_line = _report(reports.incidents_by_line)
 incidents_by_severity = _report(reports.incidents_by_severity)
 incidents_by_type = _report(reports.incidents_by_type)
 incidents_by_time = _report(reports.incidents_by_time)
+line_propensity_check = _report(reports.line_propensity_check)
+station_hub_effect = _report(reports.station_hub_effect)
 
 STATION_AS_OF_MOMENT = datetime(2024, 6, 1, 0, 0, 0)
 

@@ -219,6 +219,43 @@ def weekday_hour_profile(wh: Warehouse) -> DataFrame:
     )
 
 
+def line_propensity_check(wh: Warehouse) -> DataFrame:
+    """Each line's declared delay propensity next to its observed punctuality.
+
+    ``propensity_rank`` and ``delay_rate_rank`` rank the lines (dense, highest first), so a line
+    whose observed rank sits far from its declared rank stands out.  Lines without trips are
+    omitted; a NULL propensity takes no rank.
+    """
+    lines = wh.dim_line.select("line_key", "line_id", "delay_propensity")
+    per_line = _measured(wh.fact(), ["line_key"])
+    joined = per_line.join(F.broadcast(lines) if fits_broadcast(lines) else lines, "line_key")
+    # One row per line: the ranking windows run over aggregated rows only.
+    return joined.select(
+        "line_id",
+        "delay_propensity",
+        "trip_count",
+        "delay_rate",
+        "avg_delay",
+        F.when(
+            F.col("delay_propensity").isNotNull(),
+            F.dense_rank().over(Window.orderBy(F.col("delay_propensity").desc_nulls_last())),
+        ).cast("int").alias("propensity_rank"),
+        F.dense_rank().over(Window.orderBy(F.desc("delay_rate"))).cast("int").alias("delay_rate_rank"),
+    )
+
+
+def station_hub_effect(wh: Warehouse) -> DataFrame:
+    """Punctuality by whether the start station is a major hub and by its location category.
+
+    Stations are taken in the version the trip was loaded against (its start station key).
+    """
+    stations = wh.dim_station.select("station_key", "is_major_hub", "location_category")
+    t = wh.fact().select(*TRIP_COLUMNS)
+    t = lookup_key(t, stations, [("start_station_key", "station_key")], "is_major_hub", "is_major_hub")
+    t = lookup_key(t, stations, [("start_station_key", "station_key")], "location_category", "location_category")
+    return _measured(t, ["is_major_hub", "location_category"])
+
+
 # -- hierarchies and cubes -----------------------------------------------------------------------
 def date_rollup(wh: Warehouse) -> DataFrame:
     t = wh.fact().select(
