@@ -157,22 +157,42 @@ def ensure_lifecycle_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumns(missing) if missing else fact
 
 
+KEY_MARK = "_fact_key_mark"
+
+
+def _highest_key(store: TableStore, existing: DataFrame | None) -> int:
+    """Highest trip key: from the high-water mark written by each load, else from the fact."""
+    mark = store.read(KEY_MARK)
+    if mark is not None:
+        value = mark.first()
+        if value is not None:
+            return int(value[0])
+    return max_key(existing, "trip_key")
+
+
 def append_new_trips(store: TableStore, resolved: DataFrame, load_ts: datetime) -> None:
     """Append resolved trips not yet in the fact as a new append version of its months.
 
-    The existing fact contributes only its trip ids (column pruning keeps that scan narrow) and
-    its highest key.  Keys are ranked by trip_id above that key, independent of partitioning.
+    Trip ids ascend with time, so the existing fact is read only for the incoming id range: the
+    range filter reaches the Parquet scan and skips row groups outside it, and only that slice of
+    trip ids is shuffled for the anti-join.  Keys are ranked by trip_id above the highest existing
+    key (kept in a one-row high-water-mark table), independent of partitioning.
     """
     existing = read_fact(store)
     rows = fact_rows(resolved, load_ts)
+    start = _highest_key(store, existing)
     if existing is not None:
-        rows = rows.join(existing.select("trip_id"), "trip_id", "left_anti")
-        start = max_key(existing, "trip_key")
-    else:
-        start = 0
+        bounds = rows.agg(F.min("trip_id"), F.max("trip_id")).first()
+        if bounds[0] is not None:
+            known = existing.select("trip_id").filter(F.col("trip_id").between(bounds[0], bounds[1]))
+            rows = rows.join(known, "trip_id", "left_anti")
     # Key assignment reads its input more than once (size, boundaries, numbering): materialise
     # the new trips once instead of repeating the anti-join.
     rows = store.write("_new_trips", rows)
+    # Reserve the keys before appending: if the append fails, a restart numbers above the
+    # reservation, so keys are never reused (a failed run only leaves a gap).
+    reserved = start + rows.count()
+    store.write(KEY_MARK, rows.sparkSession.createDataFrame([(reserved,)], "trip_key bigint"))
     keyed = assign_keys(rows, "trip_id", "trip_key", start, ordered=True)
     out = keyed.select(*FACT_COLUMNS, month_key(F.col("scheduled_departure")).alias(PARTITION_COLUMN))
     store.write_partitions(FACT_TABLE, out, PARTITION_COLUMN)
