@@ -77,24 +77,20 @@ class Warehouse:
         return self.table("fact_trip_quarantine")
 
 
-def _applied_batches(store: TableStore, dim: str) -> set[int]:
-    log = store.read(f"_batches_{dim}")
-    return set() if log is None else {r[0] for r in log.select("batch_id").collect()}
-
-
-def _record_batch(spark: SparkSession, store: TableStore, dim: str, done: set[int]) -> None:
-    store.write(f"_batches_{dim}", spark.createDataFrame([(b,) for b in sorted(done)], "batch_id int"))
-
-
 def _apply_batches(spark: SparkSession, store: TableStore, dim: str, feed: DataFrame, reduce, upsert) -> None:
-    """Apply a feed's batches in ascending order, each once, writing the state after each."""
-    done = _applied_batches(store, dim)
+    """Apply a feed's batches in ascending order, each once, writing the state after each.
+
+    Every version written records the batch it applied as a tag, so a rerun or restart skips the
+    batches already applied; re-applying an older batch after a newer one could otherwise open
+    spurious history.  A batch whose version committed but whose tag was not yet recorded is
+    applied again onto its own result, which changes nothing.
+    """
+    done = store.tags(dim)
     for batch_id, load_ts in dims.batch_load_times(feed):
-        if batch_id in done:
+        if f"batch_{batch_id}" in done:
             continue
-        store.write(dim, upsert(store.read(dim), reduce(feed, batch_id), load_ts))
-        done.add(batch_id)
-        _record_batch(spark, store, dim, done)
+        store.write(dim, upsert(store.read(dim), reduce(feed, batch_id), load_ts), tags=[f"batch_{batch_id}"])
+        done.add(f"batch_{batch_id}")
 
 
 def load_warehouse(

@@ -62,8 +62,14 @@ class TableStore:
         p = self.path(name)
         return self.spark.read.parquet(p) if p else None
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the table read back."""
+    def write(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, tags: list[str] | None = None
+    ) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the table read back.
+
+        ``tags`` are recorded as empty marker files in the committed version (for example the
+        batches a dimension version has applied); ``tags`` lists them back without a Spark job.
+        """
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         target = f"{self.root}/{name}/v{nxt:06d}"
@@ -71,8 +77,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        for tag in tags or []:
+            self.mark(f"{name}/v{nxt:06d}/_tag_{tag}")
         return self.spark.read.parquet(target)
 
+    def tags(self, name: str) -> set[str]:
+        """Tags recorded on any committed version of ``name``."""
+        found: set[str] = set()
+        for version, committed in self._versions(name):
+            if not committed:
+                continue
+            folder = self._Path(f"{self.root}/{name}/v{version:06d}")
+            for status in self._fs.listStatus(folder):
+                n = status.getPath().getName()
+                if n.startswith("_tag_"):
+                    found.add(n[len("_tag_"):])
+        return found
+
     # -- partitioned tables written partition by partition -------------------------------------
     def _part_versions(self, name: str) -> list[tuple[int, str, str]]:
         folder = self._Path(f"{self.root}/{name}")
