@@ -94,6 +94,17 @@ def scd_mixed_apply(
     open_rows = cur.filter(F.col(current_col))
     routed = scd_classify(open_rows, b, natural_key, type2, type1)
     routes = routed.select(natural_key, "change_type")
+    # A new version must start after the one it closes, or versions would overlap: a batch
+    # older than the dimension's state is refused instead of rewriting history out of order.
+    stale = (
+        routes.filter(F.col("change_type") == "historical")
+        .join(open_rows.select(natural_key, start_col), natural_key)
+        .filter(F.col(start_col) >= ts)
+        .limit(1)
+        .count()
+    )
+    if stale:
+        raise ValueError(f"batch loaded at {load_ts} changes history that starts at or after it")
 
     open_routed = open_rows.join(routes, natural_key, "left")
     kept = open_routed.filter(

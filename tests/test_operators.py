@@ -119,3 +119,12 @@ def test_ordered_keys_with_clustered_ids(spark):
     keyed = assign_keys(ids.repartition(5), "trip_id", "k", 0, ordered=True, rows_per_bucket=200)
     got = sorted((r.trip_id, r.k) for r in keyed.collect())
     assert [k for _, k in got] == list(range(1, 3001))
+
+
+def test_history_change_older_than_open_version_is_refused(spark):
+    import pytest
+
+    dim = _apply(None, spark.createDataFrame([("S1", "A", "suburb", False)], STATION), T2)
+    older = spark.createDataFrame([("S1", "A", "airport", False)], STATION)
+    with pytest.raises(ValueError):
+        _apply(dim, older, T1).collect()
