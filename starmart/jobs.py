@@ -258,10 +258,9 @@ def classify_station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     feed = read_source(spark, source_dir, "station_feed")
     store = TableStore(spark, f"{shared_dir(spark)}/station-replay-{uuid.uuid4().hex}")
-    ids = dims.batch_ids(feed)
     frames = []
     current = None
-    for batch_id in ids:
+    for batch_id, load_ts in dims.batch_load_times(feed):
         batch = dims.reduce_station_batch(feed, batch_id)
         if current is not None:
             frames.append(
@@ -270,7 +269,7 @@ def classify_station_changes(spark: SparkSession, source_dir: str) -> DataFrame:
                 )
             )
             frames[-1] = store.write(f"classified_{batch_id}", frames[-1])
-        current = store.write("dim_station", dims.upsert_stations(current, batch, dims.batch_load_time(feed, batch_id)))
+        current = store.write("dim_station", dims.upsert_stations(current, batch, load_ts))
     if not frames:
         return spark.createDataFrame([], "batch_id int, station_id string, change_type string")
     out = frames[0]

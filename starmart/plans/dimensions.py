@@ -68,11 +68,6 @@ def batch_load_times(feed: DataFrame) -> list[tuple[int, datetime]]:
     return [(r[0], r[1]) for r in rows]
 
 
-def batch_load_time(feed: DataFrame, batch_id: int) -> datetime:
-    """A batch's load time: its greatest extraction time."""
-    return feed.filter(F.col("batch_id") == batch_id).agg(F.max("extracted_at")).first()[0]
-
-
 # -- lines ---------------------------------------------------------------------------------------
 def reduce_line_batch(feed: DataFrame, batch_id: int) -> DataFrame:
     """One row per line_id of a batch: latest extracted_at, ties to the greatest values."""
@@ -262,7 +257,7 @@ def calendar_dimension(calendar: DataFrame, load_ts: datetime) -> DataFrame:
 __all__ = [
     "assign_keys",
     "batch_ids",
-    "batch_load_time",
+    "batch_load_times",
     "classify_line_batch",
     "classify_stations",
     "max_key",
