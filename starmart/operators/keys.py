@@ -42,6 +42,21 @@ def _ordered_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     )
 
 
+def key_stats(new_rows: DataFrame, current: DataFrame | None, key_col: str, extra: DataFrame | None = None):
+    """Row count of ``new_rows``, highest ``key_col`` of ``current`` and row count of ``extra``,
+    computed in one job (a union of three narrow projections, then one aggregate)."""
+    parts = [new_rows.select(F.lit(1).alias("_n"), F.lit(None).cast("bigint").alias("_k"), F.lit(0).alias("_x"))]
+    if current is not None:
+        parts.append(current.select(F.lit(0).alias("_n"), F.col(key_col).cast("bigint").alias("_k"), F.lit(0).alias("_x")))
+    if extra is not None:
+        parts.append(extra.select(F.lit(0).alias("_n"), F.lit(None).cast("bigint").alias("_k"), F.lit(1).alias("_x")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    row = union.agg(F.sum("_n"), F.max("_k"), F.sum("_x")).first()
+    return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
+
+
 def assign_keys(
     df: DataFrame,
     natural_key: str,
@@ -49,14 +64,16 @@ def assign_keys(
     start_after: int = 0,
     ordered: bool = False,
     rows_per_bucket: int = 2_000_000,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``key_name`` numbering the rows of ``df`` from ``start_after + 1`` with no gaps.
 
     ``natural_key`` must be unique in ``df``.  With ``ordered=True`` (numeric keys) the keys follow
     the natural key's ascending order, so the result equals a global ``row_number``; otherwise the
     order is a fixed hash order.  Either way the result does not depend on the partitioning.
+    ``row_count`` may pass an already known row count of ``df``.
     """
-    n = df.count()
+    n = df.count() if row_count is None else row_count
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         with_bucket = df.withColumn("_bucket", F.lit(0))

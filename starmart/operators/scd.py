@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_keys, max_key
+from starmart.operators.keys import assign_keys, key_stats
 
 
 def _any_differs(attrs: Sequence[str], prefix: str) -> Column:
@@ -80,8 +80,8 @@ def scd_mixed_apply(
     ts = F.lit(load_ts).cast("timestamp_ntz")
     b = batch.select(natural_key, *attrs)
 
-    def open_new(rows: DataFrame, after: int) -> DataFrame:
-        return assign_keys(rows, natural_key, key_col, after).select(
+    def open_new(rows: DataFrame, after: int, count: int | None = None) -> DataFrame:
+        return assign_keys(rows, natural_key, key_col, after, row_count=count).select(
             key_col, natural_key, *attrs, ts.alias(start_col),
             F.lit(None).cast("timestamp_ntz").alias(end_col), F.lit(True).alias(current_col),
             ts.alias(insert_col), ts.alias(modified_col),
@@ -96,13 +96,13 @@ def scd_mixed_apply(
     routes = routed.select(natural_key, "change_type")
     # A new version must start after the one it closes, or versions would overlap: a batch
     # older than the dimension's state is refused instead of rewriting history out of order.
-    stale = (
+    stale_rows = (
         routes.filter(F.col("change_type") == "historical")
         .join(open_rows.select(natural_key, start_col), natural_key)
         .filter(F.col(start_col) >= ts)
-        .limit(1)
-        .count()
     )
+    to_open = routed.filter(F.col("change_type").isin("new", "historical")).select(natural_key, *attrs)
+    n_open, highest, stale = key_stats(to_open, cur, key_col, stale_rows)
     if stale:
         raise ValueError(f"batch loaded at {load_ts} changes history that starts at or after it")
 
@@ -129,8 +129,7 @@ def scd_mixed_apply(
             ts.alias(modified_col),
         )
     )
-    to_open = routed.filter(F.col("change_type").isin("new", "historical")).select(natural_key, *attrs)
-    opened = open_new(to_open, max_key(cur, key_col))
+    opened = open_new(to_open, highest, n_open)
     return (
         closed_history.unionByName(kept)
         .unionByName(closed)

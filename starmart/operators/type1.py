@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_keys, max_key
+from starmart.operators.keys import assign_keys, key_stats
 
 
 def type1_upsert(
@@ -48,7 +48,8 @@ def type1_upsert(
     )
     untouched = cur.join(b.select(natural_key), natural_key, "left_anti").select(*columns)
     fresh = b.join(cur.select(natural_key), natural_key, "left_anti")
-    inserted = assign_keys(fresh, natural_key, key_col, max_key(cur, key_col)).select(
+    n_fresh, highest, _ = key_stats(fresh, cur, key_col)
+    inserted = assign_keys(fresh, natural_key, key_col, highest, row_count=n_fresh).select(
         key_col, natural_key, *attributes, ts.alias(insert_col), ts.alias(modified_col)
     )
     return untouched.unionByName(updated).unionByName(inserted)
