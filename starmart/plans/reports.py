@@ -55,11 +55,13 @@ def _measured(trips: DataFrame, keys: list) -> DataFrame:
 
 # -- shares and counts over the fact -----------------------------------------------------------
 def delay_share(wh: Warehouse) -> DataFrame:
+    """Count and share (decimal, half up to hundredths) of loaded trips per delay category."""
     counts = wh.fact().groupBy("delay_category").agg(F.count(F.lit(1)).alias("trip_count"))
     return with_shares(counts, "trip_count")
 
 
 def status_share(wh: Warehouse) -> DataFrame:
+    """Share of loaded trips that are cancelled, else delayed, else on time."""
     counts = (
         wh.fact()
         .groupBy(trip_status("is_cancelled", "is_delayed").alias("status"))
@@ -69,6 +71,7 @@ def status_share(wh: Warehouse) -> DataFrame:
 
 
 def trips_by_delay_category(wh: Warehouse) -> DataFrame:
+    """Loaded trips per delay category, largest first."""
     return (
         wh.fact()
         .groupBy("delay_category")
@@ -78,6 +81,7 @@ def trips_by_delay_category(wh: Warehouse) -> DataFrame:
 
 
 def trips_by_time_of_day(wh: Warehouse) -> DataFrame:
+    """Loaded trips per part of the day, largest first."""
     return (
         wh.fact()
         .groupBy("time_of_day")
@@ -87,6 +91,7 @@ def trips_by_time_of_day(wh: Warehouse) -> DataFrame:
 
 
 def score_summary(wh: Warehouse) -> DataFrame:
+    """Mean, minimum and maximum performance score of the loaded trips."""
     return wh.fact().agg(
         F.avg("performance_score").cast("double").alias("avg_score"),
         F.min("performance_score").cast("int").alias("min_score"),
@@ -111,6 +116,7 @@ def headline_metrics(wh: Warehouse) -> DataFrame:
 
 
 def first_trips_by_key(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The first loaded trips by trip id."""
     return (
         wh.fact()
         .select("trip_id", "scheduled_departure", "delay_minutes", "delay_category", "performance_score")
@@ -121,6 +127,7 @@ def first_trips_by_key(wh: Warehouse, n: int = 10) -> DataFrame:
 
 # -- punctuality by dimension --------------------------------------------------------------------
 def line_punctuality(wh: Warehouse) -> DataFrame:
+    """Standard punctuality measures per line, densely ranked by delay rate."""
     per_line = _measured(star_trips(wh), ["line_id"])
     # One row per line: the ranking window runs over the aggregated rows only.
     rank = F.dense_rank().over(Window.orderBy(F.desc("delay_rate"))).cast("int")
@@ -128,6 +135,7 @@ def line_punctuality(wh: Warehouse) -> DataFrame:
 
 
 def weather_impact(wh: Warehouse) -> DataFrame:
+    """Standard measures per weather condition and temperature band at departure."""
     weather = wh.dim_weather.select("weather_key", "weather_condition", "temp_category")
     t = wh.fact().select(*TRIP_COLUMNS)
     t = lookup_key(t, weather, [("weather_key", "weather_key")], "weather_condition", "weather_condition")
@@ -136,6 +144,7 @@ def weather_impact(wh: Warehouse) -> DataFrame:
 
 
 def station_performance(wh: Warehouse) -> DataFrame:
+    """Standard measures per station and role (start or end), across all its versions."""
     t = star_trips(wh, with_stations=True)
     roles = t.select(
         "*",
@@ -181,10 +190,12 @@ def incident_impact(wh: Warehouse) -> DataFrame:
 
 
 def peak_comparison(wh: Warehouse) -> DataFrame:
+    """Standard measures for peak and off-peak trips, by the given peak flag."""
     return _measured(wh.fact(), ["is_peak_hour"])
 
 
 def monthly_trend(wh: Warehouse) -> DataFrame:
+    """Standard measures per year and month of departure."""
     t = wh.fact()
     return _measured(
         t,
@@ -193,10 +204,12 @@ def monthly_trend(wh: Warehouse) -> DataFrame:
 
 
 def route_punctuality(wh: Warehouse) -> DataFrame:
+    """Standard measures per ordered (start, end) station pair."""
     return _measured(star_trips(wh, with_stations=True), ["start_station_id", "end_station_id"])
 
 
 def holiday_punctuality(wh: Warehouse) -> DataFrame:
+    """Standard measures for public holidays, weekends and working days."""
     cal = wh.dim_date.select(
         "date_key",
         F.when(F.col("is_public_holiday"), "holiday").when(F.col("is_weekend"), "weekend").otherwise("weekday").alias(
@@ -208,6 +221,7 @@ def holiday_punctuality(wh: Warehouse) -> DataFrame:
 
 
 def weekday_hour_profile(wh: Warehouse) -> DataFrame:
+    """Trip volume, delay rate and mean delay by weekday and departure hour."""
     t = wh.fact()
     return t.groupBy(
         F.date_format("scheduled_departure", "EEEE").alias("day_of_week"),
@@ -258,6 +272,7 @@ def station_hub_effect(wh: Warehouse) -> DataFrame:
 
 # -- hierarchies and cubes -----------------------------------------------------------------------
 def date_rollup(wh: Warehouse) -> DataFrame:
+    """Trip counts and delay with subtotals by year, quarter, month and day."""
     t = wh.fact().select(
         F.year("scheduled_departure").cast("int").alias("year"),
         F.quarter("scheduled_departure").cast("int").alias("quarter"),
@@ -283,6 +298,7 @@ def date_rollup(wh: Warehouse) -> DataFrame:
 
 
 def network_rollup(wh: Warehouse) -> DataFrame:
+    """Trip counts and delay with subtotals for the network, each line and each start station within a line."""
     t = star_trips(wh, with_stations=True)
     g = t.rollup("line_id", "start_station_id").agg(
         F.grouping_id().alias("_g"),
@@ -295,6 +311,7 @@ def network_rollup(wh: Warehouse) -> DataFrame:
 
 
 def punctuality_cube(wh: Warehouse) -> DataFrame:
+    """Trip counts and mean delay for every combination of month, line and delay category, with all subtotals."""
     t = star_trips(wh).withColumn("month_key", month_key("scheduled_departure"))
     g = t.cube("month_key", "line_id", "delay_category").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
@@ -308,6 +325,7 @@ DELAY_CATEGORIES = ["Cancelled", "None", "Minor", "Moderate", "Severe"]
 
 
 def delay_pivot(wh: Warehouse) -> DataFrame:
+    """Trip counts with lines as rows and delay categories as columns."""
     t = star_trips(wh)
     # Explicit pivot values: no extra job to discover the categories.
     p = t.groupBy("line_id").pivot("delay_category", DELAY_CATEGORIES).agg(F.count(F.lit(1)))
@@ -354,6 +372,7 @@ def worst_trips_per_line(wh: Warehouse, k: int = 3, rows_per_group: int = 2_000_
 
 
 def line_day_anomalies(wh: Warehouse, threshold: float = 3.0) -> DataFrame:
+    """Line days whose mean delay lies more than three standard deviations above the line's daily mean."""
     daily = (
         star_trips(wh)
         .groupBy("line_id", F.to_date("scheduled_departure").alias("full_date"))
@@ -458,6 +477,7 @@ def approx_distinct_routes_by_line(wh: Warehouse, rsd: float = 0.01, exact_below
 
 # -- weather -------------------------------------------------------------------------------------
 def daily_weather_summary(wh: Warehouse) -> DataFrame:
+    """Hours, temperature range and mean, total precipitation and maximum wind per day of merged weather."""
     return wh.dim_weather.groupBy(F.to_date("ts").alias("full_date")).agg(
         F.count(F.lit(1)).alias("hours"),
         F.min("temperature_c").alias("min_temp"),
@@ -469,6 +489,7 @@ def daily_weather_summary(wh: Warehouse) -> DataFrame:
 
 
 def weather_by_source(wh: Warehouse) -> DataFrame:
+    """Merged weather hours taken from each source."""
     return wh.dim_weather.groupBy("data_source").agg(F.count(F.lit(1)).alias("hour_count"))
 
 
@@ -476,6 +497,7 @@ TEMPERATURE_BANDS = ["Cold", "Mild", "Warm", "Hot"]
 
 
 def weather_by_band(wh: Warehouse) -> DataFrame:
+    """Merged weather hours per temperature band with its lowest and highest temperature, coldest first."""
     order = F.array_position(F.array(*[F.lit(b) for b in TEMPERATURE_BANDS]), F.col("temp_category"))
     return (
         wh.dim_weather.groupBy("temp_category")
@@ -522,6 +544,7 @@ def weather_source_disagreement(file_hours: DataFrame, api_hours: DataFrame, thr
 
 # -- stations ------------------------------------------------------------------------------------
 def station_as_of(wh: Warehouse, moment: datetime) -> DataFrame:
+    """Each station's version valid at a given moment."""
     t = F.lit(moment).cast("timestamp_ntz")
     return wh.dim_station.filter(
         (F.col("effective_start_date") <= t) & (F.col("effective_end_date").isNull() | (F.col("effective_end_date") > t))
@@ -529,6 +552,7 @@ def station_as_of(wh: Warehouse, moment: datetime) -> DataFrame:
 
 
 def station_version_history(wh: Warehouse) -> DataFrame:
+    """Full version history of every station with more than one version."""
     s = wh.dim_station
     w = Window.partitionBy("station_id")
     return (
@@ -564,6 +588,7 @@ def trip_scope_share(wh: Warehouse) -> DataFrame:
 
 # -- incidents -----------------------------------------------------------------------------------
 def incidents_with_line(wh: Warehouse) -> DataFrame:
+    """Each incident with the line code recovered from its line key."""
     lines = wh.dim_line.select("line_key", "line_id")
     if fits_broadcast(lines):
         lines = F.broadcast(lines)
@@ -573,6 +598,7 @@ def incidents_with_line(wh: Warehouse) -> DataFrame:
 
 
 def incidents_by_line(wh: Warehouse) -> DataFrame:
+    """Incidents per line, largest first, for lines that have incidents."""
     return (
         incidents_with_line(wh)
         .groupBy("line_id")
@@ -582,10 +608,12 @@ def incidents_by_line(wh: Warehouse) -> DataFrame:
 
 
 def incidents_by_severity(wh: Warehouse) -> DataFrame:
+    """Incidents per severity band."""
     return wh.dim_incident.groupBy("severity_category").agg(F.count(F.lit(1)).alias("incident_count"))
 
 
 def incidents_by_type(wh: Warehouse) -> DataFrame:
+    """Incidents per incident type as recorded."""
     return wh.dim_incident.groupBy("incident_type").agg(F.count(F.lit(1)).alias("incident_count"))
 
 
