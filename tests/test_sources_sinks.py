@@ -73,3 +73,30 @@ def test_staging_copies_rows_unchanged_and_reruns_replace(spark, data_root, scra
     assert staged.exceptAll(raw).count() == 0 and raw.exceptAll(staged).count() == 0
     assert staged.schema == raw.schema
     assert staged.filter(F.col("is_delayed") == "True ").count() == raw.filter(F.col("is_delayed") == "True ").count()
+
+
+def test_csv_extract_with_bom_and_crlf(spark, scratch):
+    from starmart.plans.completions import latest_completions
+    from starmart.sources.raw import COMPLETION_FEED, read_csv_extract
+
+    # A made-up completion file written the way the line-of-business system does: BOM and CRLF.
+    path = f"{scratch}/completions.csv"
+    with open(path, "wb") as f:
+        f.write("\ufefftxn_id,accm_txn_complete_time\r\n101,2024-01-15 13:05:00\r\n102,\r\n101,2024-01-15 10:00:00\r\n".encode("utf-8"))
+    feed = read_csv_extract(spark, path, COMPLETION_FEED)
+    assert feed.count() == 3
+    got = {r.txn_id: r.completed_at for r in latest_completions(feed).collect()}
+    assert got == {101: datetime(2024, 1, 15, 13, 5)}
+
+
+def test_strict_csv_load_fails_on_malformed_rows(spark, scratch):
+    from starmart.sources.raw import WEATHER_FILE, read_csv_extract
+
+    path = f"{scratch}/weather.csv"
+    with open(path, "w") as f:
+        f.write("timestamp,temperature_c,precipitation_mm,wind_speed_kmh,weather_condition\n")
+        f.write("2024-01-01 00:00:00,1.5,0.0,3.0,Clear\n")
+        f.write("2024-01-01 01:00:00,warm,0.0,3.0,Clear\n")  # made-up malformed temperature
+    assert read_csv_extract(spark, path, WEATHER_FILE).count() == 2
+    with pytest.raises(Exception):
+        read_csv_extract(spark, path, WEATHER_FILE, strict=True).collect()
