@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, mixing, token_counts, token_files
+from starmart.llm import languages, leaks, line_runs, mixing, near_texts, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -64,3 +64,10 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         "lang_pred",
         "score",
     )
+
+
+def near_duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near copies of each document, and whether it is the one that stands for its class."""
+    return near_texts.near_duplicates(_table(spark, source_dir, "documents")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))
+    )
