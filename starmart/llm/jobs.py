@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, mixing, near_texts, token_counts, token_files
+from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -71,3 +71,10 @@ def near_duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_texts.near_duplicates(_table(spark, source_dir, "documents")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and component of each embedding, and whether it stands for its component."""
+    return near_vectors.near_vectors(_table(spark, source_dir, "embeddings")).withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
+    )
