@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, token_counts, token_files
+from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, phrases, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -78,3 +78,8 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_vectors.near_vectors(_table(spark, source_dir, "embeddings")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
     )
+
+
+def repeated_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word counts and the digest of what phrase dedup leaves of each document."""
+    return phrases.dedup_phrases(_table(spark, source_dir, "documents"))
