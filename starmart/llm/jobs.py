@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, phrases, token_counts, token_files
+from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, personal, phrases, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -83,3 +83,26 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word counts and the digest of what phrase dedup leaves of each document."""
     return phrases.dedup_phrases(_table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: rule spans by kind with their digest, and all spans in order."""
+    docs = _table(spark, source_dir, "documents")
+    found = personal.find_personal_data(docs, personal.fit_span_model(docs))
+    spans = lambda column: F.filter(F.split(column, ","), lambda s: s != "")
+    both = F.concat(spans("rules"), spans("added"))
+    in_order = F.transform(
+        F.array_sort(
+            F.transform(
+                both,
+                lambda s: F.struct(
+                    F.array_position(F.array(*map(F.lit, personal.KINDS)), F.split_part(s, F.lit(":"), F.lit(1))),
+                    F.split_part(s, F.lit(":"), F.lit(2)).cast("long"),
+                    s.alias("span"),
+                ),
+            )
+        ),
+        lambda s: s["span"],
+    )
+    counts = [F.regexp_count("rules", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2("rules", 256).alias("base_sha256"), F.array_join(in_order, ",").alias("spans"))

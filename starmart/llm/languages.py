@@ -79,35 +79,45 @@ def learn_profiles(examples: DataFrame, size: int = 400) -> dict[str, np.ndarray
     return {lang: np.array([p[r] for r in sorted(p)], np.int64) for lang, p in sorted(profiles.items())}
 
 
-def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = 300) -> DataFrame:
+class ProfileIndex:
+    """Nearest profile of single texts; texts without a letter, or without any profile to compare, get ``und``."""
+
+    def __init__(self, profiles: dict[str, np.ndarray], size: int = 300):
+        self.names, self.size = list(profiles), size
+        self.grams = np.unique(np.concatenate([*profiles.values(), np.empty(0, np.int64)]))
+        self.most = max(map(len, profiles.values()), default=0)
+        # Ranks by language and n-gram; the last column is for n-grams in no profile.
+        self.ranks = np.full((len(self.names), len(self.grams) + 1), 2 * self.most, np.int64)
+        for row, profile in zip(self.ranks, profiles.values()):
+            row[np.searchsorted(self.grams, profile)] = np.arange(len(profile))
+
+    def nearest(self, text: str) -> tuple[str, float]:
+        """Language and score (1 for identical rankings, 0 where no n-gram is shared) of lower-case text."""
+        own = _ranked(ngrams(text), self.size)
+        if not len(own) or not self.names:
+            return UNKNOWN, 0.0
+        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+        at[self.grams[at] != own] = len(self.grams)
+        places = self.ranks[:, at]
+        apart = np.where(places == 2 * self.most, self.most, np.minimum(np.abs(places - np.arange(len(own))), self.most)).sum(axis=1)
+        best = int(np.argmin(apart))
+        return self.names[best], 1 - float(apart[best]) / (self.most * len(own))
+
+    def of_column(self, texts: pa.Array) -> list[tuple[str, float]]:
+        return [self.nearest(text.as_py()) for text in pc.utf8_lower(text_column(texts))]
+
+
+def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """Return doc_id, lang_pred and score for every row of ``docs``.
 
-    The score is 1 for identical rankings and 0 where no n-gram is shared.  Text that is NULL or has no
-    letter gets ``und`` with score 0, and so does all text if there is no profile.  Equal distances go to
-    the language that is first by name.  Only doc_id and text are read.
+    Text that is NULL or has no letter gets ``und`` with score 0, and so does all text if there is no
+    profile.  Equal distances go to the language that is first by name.  Only doc_id and text are read.
     """
-    names = list(profiles)
-    grams = np.unique(np.concatenate([*profiles.values(), np.empty(0, np.int64)]))
-    most = max(map(len, profiles.values()), default=0)
-    ranks = np.full((len(names), len(grams) + 1), 2 * most, np.int64)  # the last column is for unknown n-grams
-    for row, profile in zip(ranks, profiles.values()):
-        row[np.searchsorted(grams, profile)] = np.arange(len(profile))
-
-    def nearest(text: str) -> tuple[str, float]:
-        own = _ranked(ngrams(text), size)
-        if not len(own) or not names:
-            return UNKNOWN, 0.0
-        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-        at[grams[at] != own] = len(grams)
-        places = ranks[:, at]
-        apart = np.where(places == 2 * most, most, np.minimum(np.abs(places - np.arange(len(own))), most)).sum(axis=1)
-        best = int(np.argmin(apart))
-        return names[best], 1 - float(apart[best]) / (most * len(own))
+    index = ProfileIndex(profiles)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.utf8_lower(text_column(batch.column("text")))
-            found = [nearest(text.as_py()) for text in texts]
+            found = index.of_column(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"],
@@ -115,3 +125,17 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text has a language; a NULL in lang is filled with it."""
+    index = ProfileIndex(profiles)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([lang for lang, _ in index.of_column(batch.column("text"))], pa.string())
+            at = batch.schema.get_field_index("lang")
+            filled = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at), found.cast(batch.column(at).type)))
+            yield filled.filter(pc.not_equal(found, UNKNOWN))
+
+    return docs.mapInArrow(select, docs.schema)

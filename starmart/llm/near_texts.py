@@ -208,3 +208,10 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 32) -> Dat
     found = worded.select("doc_id", "f1", "f2").join(by_text, ["f1", "f2"]).select("doc_id", "class_id")
     alone = sketches.where("n = 0 OR doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
     return found.unionByName(alone).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+
+
+def without_near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 32) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
+    first = near_duplicates(docs, share, parts).where("doc_id = class_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
