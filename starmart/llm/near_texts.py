@@ -1,6 +1,6 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A sketch part is the three smallest hashes of a document's five-word runs, each run labelled with its
+A sketch part is the five smallest hashes of a document's five-word runs, each run labelled with its
 occurrence number, in the order in which they stand in the text.  It is equal for documents that share
 most runs in the same order.  Documents with equal parts are candidates; two are near copies if an
 alignment matches at least 80 % of the longer one's words.
@@ -20,7 +20,7 @@ from starmart.llm.components import components
 from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
-_PICKED = 3
+_PICKED = 5
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -134,7 +134,7 @@ def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 32) -> DataFrame:
+def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> DataFrame:
     """Return doc_id and class_id, the smallest doc_id of its group of near copies, for every document.
 
     Words are runs of letters and digits without regard to case.  Equal word sequences form one text.
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 32) -> Dat
     return found.unionByName(alone).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
-def without_near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 32) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
     first = near_duplicates(docs, share, parts).where("doc_id = class_id").select("doc_id")
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
