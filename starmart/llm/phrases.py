@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import shuffle_partitions
 from starmart.llm.text_arrays import bytes_and_offsets, hashed_words, row_groups, text_column, window_hashes
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _LAST = 2**63 - 1  # stands for a NULL id
 
 
@@ -108,23 +108,25 @@ def dedup_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
         for batch in batches:
             data, bounds = bytes_and_offsets(text_column(batch.column("text")))
             of_doc = batch.column("block").to_numpy()
-            found: dict[int, list[np.ndarray]] = {}
-            for first, last in row_groups(bounds):
-                words, _, _, firsts = hashed_words(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
-                phrases, starts = window_hashes(words, firsts, length)
-                own = np.repeat(of_doc[first:last], np.diff(starts))
-                for block in np.unique(own):
-                    found.setdefault(int(block), []).append(phrases[own == block])
-            rows = []
-            for block, parts in found.items():
-                hashes = np.unique(np.concatenate(parts))
-                for bucket, part in enumerate(np.split(hashes, np.searchsorted(hashes, limits))):
-                    if len(part):
-                        rows.append((bucket, block, *_packed(part)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                ["bucket", "block", "high", "low"],
-            )
+            for top, bottom in row_groups(bounds, _BLOCK_BYTES):
+                found: dict[int, list[np.ndarray]] = {}
+                for first, last in row_groups(bounds[top : bottom + 1]):
+                    own_bounds = bounds[top + first : top + last + 1]
+                    words, _, _, firsts = hashed_words(data[own_bounds[0] : own_bounds[-1]], own_bounds - own_bounds[0])
+                    phrases, starts = window_hashes(words, firsts, length)
+                    own = np.repeat(of_doc[top + first : top + last], np.diff(starts))
+                    for block in np.unique(own):
+                        found.setdefault(int(block), []).append(phrases[own == block])
+                rows = []
+                for block, parts in found.items():
+                    hashes = np.unique(np.concatenate(parts))
+                    for bucket, part in enumerate(np.split(hashes, np.searchsorted(hashes, limits))):
+                        if len(part):
+                            rows.append((bucket, block, *_packed(part)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["bucket", "block", "high", "low"],
+                )
 
     def answer(table: pa.Table) -> pa.Table:
         rows = [(b, _unpacked(h, l)) for b, h, l in zip(*(table.column(c).to_pylist() for c in ("block", "high", "low")))]
