@@ -21,6 +21,7 @@ from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
 _PICKED = 5
+_SLOTS = 128
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -153,16 +154,19 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
                     np.cumsum(mixed(words ^ mixed(places.astype(np.uint64) * _ORDER[seed])), out=row[1:])
                 f1, f2 = (sums[:, firsts[1:]] - sums[:, firsts[:-1]]).view(np.int64)
                 keys = order_sketches(words, firsts, parts).view(np.int64)
+                slots = np.repeat(np.arange(last - first), np.diff(firsts)) * _SLOTS + (words % np.uint64(_SLOTS)).astype(np.int64)
+                bags = np.bincount(slots, minlength=(last - first) * _SLOTS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[first:last], pa.array(np.diff(firsts)), pa.array(f1), pa.array(f2),
                         pa.ListArray.from_arrays(np.arange(0, keys.size + 1, parts, dtype=np.int32), pa.array(keys.ravel())),
+                        pa.ListArray.from_arrays(np.arange(0, bags.size + 1, _SLOTS, dtype=np.int32), pa.array(bags)),
                     ],
-                    ["doc_id", "n", "f1", "f2", "keys"],
+                    ["doc_id", "n", "f1", "f2", "keys", "bag"],
                 )
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, keys array<long>"), "sketches")
+    sketches = stored(docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, keys array<long>, bag array<int>"), "sketches")
     worded = sketches.where("n > 0 AND doc_id IS NOT NULL")
     texts = worded.groupBy("f1", "f2").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     keyed = texts.select("id", "n", F.explode("keys").alias("key")).where("key <> 0")
@@ -188,12 +192,17 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
         "key", "id", "n", F.coalesce("component", "id").alias("class")
     )
     split = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_ = stored(placed.join(split.select("key"), "key"), "open-groups")
-    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class"))) for s in "xy")
+    open_ = placed.join(split.select("key"), "key")
+    # Words by hash slot: what two texts have in common there bounds what an alignment can match.
+    bags = worded.join(open_.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "bag")
+    open_ = stored(open_.join(bags.dropDuplicates(["id"]), "id"), "open-groups")
+    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class", "bag"))) for s in "xy")
+    common = F.aggregate(F.zip_with("bag_x", "bag_y", F.least), F.lit(0), lambda total, n: total + n)
     rest = (
         x.join(y, "key")
         .where("id_x < id_y AND class_x <> class_y")
         .where(F.least("n_x", "n_y") >= F.greatest("n_x", "n_y") * share - 1e-6)
+        .where(common >= F.greatest("n_x", "n_y") * share - 1e-6)
         .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
         .distinct()
     )
