@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     bags = worded.join(open_.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "bag")
     open_ = stored(open_.join(bags.dropDuplicates(["id"]), "id"), "open-groups")
     x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class", "bag"))) for s in "xy")
-    common = F.aggregate(F.zip_with("bag_x", "bag_y", F.least), F.lit(0), lambda total, n: total + n)
+    common = F.aggregate(F.zip_with("bag_x", "bag_y", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
     rest = (
         x.join(y, "key")
         .where("id_x < id_y AND class_x <> class_y")

@@ -117,6 +117,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 16, sampl
         by_length.setdefault(len(row.raw), []).append(bytes(row.raw))
     books = {}
     for size, raw in by_length.items():
+        if size == np.dtype(kind).itemsize:
+            continue  # one component has no halves
         points = _unit(np.frombuffer(b"".join(raw), kind).reshape(len(raw), -1))
         half = (points.shape[1] + 1) // 2
         books[size] = codebook(points[:, :half], codes), codebook(points[:, half:], codes)
@@ -135,7 +137,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 16, sampl
                     )
                     own = own_a * far.shape[1] + own_b
                     point, cell = visited_cells(near, far, radius2)
-                else:  # a length that the sample lacks: one cell
+                else:  # a length without codebooks: one cell
                     own, point, cell = np.zeros(len(rows), np.int64), np.arange(len(rows)), np.zeros(len(rows), np.int64)
                 # Of two cells that see each other, the one with the smaller number visits.
                 point, cell = (x[(cell > own[point])] for x in (point, cell))

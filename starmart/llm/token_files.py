@@ -87,6 +87,34 @@ class TokenImage:
         return values
 
 
+class _Encoded(dict):
+    """Token ids of parts of texts, as little-endian 32-bit integers."""
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer, self._pretokens = Tokenizer.from_str(vocabulary), PreTokenizer(vocabulary).pretokens
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Add the parts of ``texts`` that are missing."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        new = [(part, self._pretokens(part) if part else []) for part in set().union(*texts).difference(self)]
+        pieces = {p for _, own in new for p in own}.difference(self)
+        # Words with a blank before them stay apart in a text, so all of them are encoded as one.
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        for group in (words, *([p] for p in pieces.difference(words))):
+            found = self._tokenizer.encode("".join(group), add_special_tokens=False)
+            raw = np.array(found.ids, "<u4").tobytes()
+            if len(group) == 1:
+                self[group[0]] = raw
+            elif group:
+                bounds = (np.searchsorted(np.array(found.word_ids), np.arange(len(group) + 1)) * 4).tolist()
+                self.update((word, raw[a:b]) for word, a, b in zip(group, bounds[:-1], bounds[1:]))
+        self.update((part, b"".join(map(self.__getitem__, own))) for part, own in new if len(own) != 1)
+
+
 def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, image_tokens: int = 1 << 18) -> None:
     """Encode every text, append ``end_id`` and write images of about ``image_tokens`` in doc_id order.
 
@@ -97,10 +125,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, i
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer, splitter = Tokenizer.from_str(shared.value), PreTokenizer(shared.value)
-        known: dict[str, bytes] = {}
+        parts, known = PreTokenizer(shared.value).parts, _Encoded(shared.value)
         doc_ids, bodies, held, written, part = [], [], 0, 0, 0
         end = np.uint32(end_id).tobytes()
 
@@ -118,13 +143,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, i
             part = batch.column("part")[0].as_py()
             texts, ids = text_column(batch.column("text")), batch.column("doc_id").to_pylist()
             for first, last in row_groups(bytes_and_offsets(texts)[1]):
-                parts = [splitter.parts(t) for t in texts[first:last].to_pylist()]
-                if len(known) > _REMEMBERED:
-                    known = {}
-                new = list(set().union(*parts).difference(known))
-                for part_text, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[part_text] = np.array(found.ids, "<u4").tobytes()
-                for doc_id, own in zip(ids[first:last], parts):
+                split = [parts(t) for t in texts[first:last].to_pylist()]
+                known.learn(split)
+                for doc_id, own in zip(ids[first:last], split):
                     doc_ids.append(_NO_ID if doc_id is None else doc_id)
                     bodies.append(b"".join(map(known.__getitem__, own)) + end)
                     held += len(bodies[-1]) // 4
