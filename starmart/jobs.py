@@ -116,9 +116,8 @@ def stage_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """A few raw trip rows, unchanged, in a stable order."""
-    feed = read_source(spark, source_dir, "trip_feed")
-    return feed.orderBy(*[F.col(c).asc_nulls_first() for c in feed.columns]).limit(n)
+    """A few raw trip rows, unchanged."""
+    return read_source(spark, source_dir, "trip_feed").limit(n)
 
 
 def table_row_counts_of_sources(spark: SparkSession, source_dir: str) -> DataFrame:

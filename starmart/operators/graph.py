@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of ``edges`` with the smallest node id of its component.
 
     Returns ``node``, ``component`` and ``component_size``.  Edges are undirected; self-loops and
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .checkpoint()
     )
     labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))

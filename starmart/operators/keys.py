@@ -3,19 +3,17 @@
 A global ``row_number`` runs in one task and ``monotonically_increasing_id`` changes with the
 partitioning.  Here rows are split into buckets by a deterministic function of the natural key,
 numbered inside each bucket, and shifted by the running total of the sizes of earlier buckets.
-Only the bucket sizes (one small row per bucket) and, for ordered keys, the bucket boundaries
-reach the driver; their number is chosen from the row count, so no task numbers more than about
-``rows_per_bucket`` rows.
+Integer keys that must keep their order are cut into ranges of equal width, all others into a fixed
+number of hash buckets, so the numbering follows the same rule at every size.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_HASH_BUCKETS = 1024
+
 
 def max_key(df: DataFrame | None, key_col: str) -> int:
     """Highest existing key of a table, 0 when the table is absent or empty."""
@@ -25,23 +23,6 @@ def max_key(df: DataFrame | None, key_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def _ordered_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: an order-preserving bucket of a numeric key from approximate quantiles.
-
-    The boundaries (``buckets - 1`` values) are the only data brought to the driver; the lookup
-    of each row's bucket is a binary search in the JVM (``Bucketizer``), not a chain of
-    expressions.  Casting the key to double is monotone, so buckets never break the key order.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 0.5 / buckets)))
-    splits = [-math.inf, *[float(b) for b in bounds], math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket_value")
-    keyed = df.withColumn("_key_value", F.col(key).cast("double"))
-    return bucketizer.transform(keyed).withColumn("_bucket", F.col("_bucket_value").cast("int")).drop(
-        "_key_value", "_bucket_value"
-    )
-
-
 def key_stats(new_rows: DataFrame, current: DataFrame | None, key_col: str, extra: DataFrame | None = None):
     """Row count of ``new_rows``, highest ``key_col`` of ``current`` and row count of ``extra``,
     computed in one job (a union of three narrow projections, then one aggregate)."""
@@ -64,23 +45,17 @@ def assign_keys(
     start_after: int = 0,
     ordered: bool = False,
     rows_per_bucket: int = 2_000_000,
-    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``key_name`` numbering the rows of ``df`` from ``start_after + 1`` with no gaps.
 
     ``natural_key`` must be unique in ``df``.  With ``ordered=True`` (numeric keys) the keys follow
     the natural key's ascending order, so the result equals a global ``row_number``; otherwise the
     order is a fixed hash order.  Either way the result does not depend on the partitioning.
-    ``row_count`` may pass an already known row count of ``df``.
+    ``rows_per_bucket`` is the width of an ordered bucket in natural keys.
     """
-    n = df.count() if row_count is None else row_count
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        with_bucket = df.withColumn("_bucket", F.lit(0))
-    elif ordered:
-        with_bucket = _ordered_bucket(df, natural_key, buckets)
-    else:
-        with_bucket = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(natural_key)), F.lit(buckets)).cast("int"))
+    natural = F.col(natural_key)
+    bucket = F.floor(natural / rows_per_bucket) if ordered else F.pmod(F.xxhash64(natural), F.lit(_HASH_BUCKETS))
+    with_bucket = df.withColumn("_bucket", bucket.cast("bigint"))
     sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running total is a window over at most `buckets` rows.
     offsets = sizes.select(
@@ -90,7 +65,7 @@ def assign_keys(
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = with_bucket.join(F.broadcast(offsets), "_bucket").withColumn(
+    numbered = with_bucket.join(offsets, "_bucket").withColumn(
         key_name,
         (
             F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(natural_key)))

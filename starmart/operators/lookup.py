@@ -1,8 +1,7 @@
 """Dimension lookups that never change the fact's row count.
 
-A lookup is a left equi-join to a dimension that is unique on its lookup columns.  The dimension
-is broadcast only after its row count has been checked against a bound; larger dimensions are
-left to a shuffle join, where adaptive execution splits skewed keys.
+A lookup is a left equi-join to a dimension that is unique on its lookup columns.  The join
+type is left to Spark, which broadcasts a dimension by its size and splits skewed keys otherwise.
 """
 
 from __future__ import annotations
@@ -12,21 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 5_000_000
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted without pulling rows to the driver)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
     on: Sequence[tuple[str, str]],
     key_col: str,
     as_name: str,
-    limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``as_name`` = ``dim.key_col`` where ``df.left == dim.right`` for every pair in ``on``.
 
@@ -38,8 +28,6 @@ def lookup_key(
         *[F.col(right).alias(alias) for (_, right), (_, alias) in zip(on, renamed)],
         F.col(key_col).alias(as_name),
     )
-    if fits_broadcast(side, limit):
-        side = F.broadcast(side)
     cond = None
     for left, alias in renamed:
         c = df[left] == side[alias]

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import fits_broadcast
 
 _FINDING = "table_name string, column_name string, rule string, violations bigint"
 
@@ -85,8 +84,6 @@ def foreign_key_violations(
     frames = []
     for name, col, parent, parent_col in relations:
         keys = parent.select(F.col(parent_col).alias("_pk")).distinct()
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
         missing = child.select(F.col(col).alias("_ck")).filter(F.col("_ck").isNotNull()).join(
             keys, F.col("_ck") == F.col("_pk"), "left_anti"
         )
@@ -141,8 +138,12 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in cols
+                    # Adding 0.0 makes -0.0 and 0.0 one value.
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        (F.col(c) + 0.0 if kind in ("double", "float") else F.col(c)).cast("string").alias("value"),
+                    )
+                    for c, kind in df.select(*cols).dtypes
                 ]
             )
         ).alias("_p")

@@ -49,7 +49,7 @@ def type1_upsert(
     untouched = cur.join(b.select(natural_key), natural_key, "left_anti").select(*columns)
     fresh = b.join(cur.select(natural_key), natural_key, "left_anti")
     n_fresh, highest, _ = key_stats(fresh, cur, key_col)
-    inserted = assign_keys(fresh, natural_key, key_col, highest, row_count=n_fresh).select(
+    inserted = assign_keys(fresh, natural_key, key_col, highest).select(
         key_col, natural_key, *attributes, ts.alias(insert_col), ts.alias(modified_col)
     )
     return untouched.unionByName(updated).unionByName(inserted)

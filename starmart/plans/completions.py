@@ -65,7 +65,7 @@ def apply_completions(store: TableStore, feed: DataFrame, load_ts: datetime) ->
     """Apply a completion feed to the stored fact; returns the departure months rewritten.
 
     Notices whose time does not parse are written to ``completion_quarantine``.  Months affected
-    are those holding a trip named by the feed or a trip without a create time.
+    are those in which the feed changes a completion time or a trip has no create time.
     The list of months is small (one value per month of departures) and is the only thing
     collected to the driver.  Only those months are rewritten, as one replace version.
     """
@@ -75,11 +75,12 @@ def apply_completions(store: TableStore, feed: DataFrame, load_ts: datetime) ->
         return []
     fact = ensure_lifecycle_columns(fact)
     latest = latest_completions(feed)
-    touched = fact.select("trip_id", PARTITION_COLUMN).join(
-        latest.select(F.col("txn_id").alias("trip_id")), "trip_id", "left_semi"
-    )
+    stored = fact.select("trip_id", "accm_txn_complete_time", PARTITION_COLUMN)
+    touched = stored.join(latest.withColumnRenamed("txn_id", "trip_id"), "trip_id").filter(
+        ~F.col("accm_txn_complete_time").eqNullSafe(F.col("completed_at"))
+    ).select(PARTITION_COLUMN)
     backfill = fact.filter(F.col("accm_txn_create_time").isNull()).select(PARTITION_COLUMN)
-    months = sorted(r[0] for r in touched.select(PARTITION_COLUMN).union(backfill).distinct().collect())
+    months = sorted(r[0] for r in touched.union(backfill).distinct().collect())
     if not months:
         return []
     part = ensure_lifecycle_columns(read_fact(store, months))

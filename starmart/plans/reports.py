@@ -8,7 +8,6 @@ rows (one per line, day or category) or over salted partitions.
 
 from __future__ import annotations
 
-import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.bands import time_of_day, trip_status
 from starmart.functions.timeparts import epoch_seconds, hour_bucket, month_key
-from starmart.operators.lookup import fits_broadcast, lookup_key
+from starmart.operators.lookup import lookup_key
 from starmart.operators.measures import MEASURE_COLUMNS, punctuality_measures, with_shares
 from starmart.plans.warehouse import Warehouse
 
@@ -179,8 +178,6 @@ def incident_impact(wh: Warehouse) -> DataFrame:
     )
     t = wh.fact().select(*TRIP_COLUMNS).withColumn("_dep_date", F.to_date("scheduled_departure"))
     # `worst` has one row per line and day, so the left join never counts a trip twice.
-    if fits_broadcast(worst):
-        worst = F.broadcast(worst)
     joined = t.join(
         worst,
         (t["line_key"] == worst["line_key"]) & (t["_dep_date"] == worst["incident_date"]),
@@ -242,7 +239,7 @@ def line_propensity_check(wh: Warehouse) -> DataFrame:
     """
     lines = wh.dim_line.select("line_key", "line_id", "delay_propensity")
     per_line = _measured(wh.fact(), ["line_key"])
-    joined = per_line.join(F.broadcast(lines) if fits_broadcast(lines) else lines, "line_key")
+    joined = per_line.join(lines, "line_key")
     # One row per line: the ranking windows run over aggregated rows only.
     return joined.select(
         "line_id",
@@ -353,21 +350,14 @@ def rolling_line_delay(wh: Warehouse, days: int = 7) -> DataFrame:
     )
 
 
-def worst_trips_per_line(wh: Warehouse, k: int = 3, rows_per_group: int = 2_000_000) -> DataFrame:
+def worst_trips_per_line(wh: Warehouse, k: int = 3) -> DataFrame:
     """The ``k`` most delayed trips per line (delay descending, then trip id).
 
-    A line can hold a large share of all trips, so candidates are first cut to ``k`` per (line,
-    salt) group, then ranked per line.  The number of salt values grows with the fact, so even a
-    line holding every trip is split into groups of about ``rows_per_group`` rows.
+    Spark cuts every task's rows to ``k`` per line before the shuffle, so a line with most trips is no
+    bottleneck.
     """
-    t = star_trips(wh).select("line_id", "trip_id", "delay_minutes", "scheduled_departure")
-    salt_buckets = max(64, math.ceil(wh.fact().count() / rows_per_group))
-    order = [F.col("delay_minutes").desc_nulls_last(), F.col("trip_id").asc()]
-    salted = t.withColumn("_salt", F.pmod(F.xxhash64("trip_id"), F.lit(salt_buckets)))
-    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("line_id", "_salt").orderBy(*order))).filter(
-        F.col("_r") <= k
-    )
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("line_id").orderBy(*order)).cast("int"))
+    worst = Window.partitionBy("line_id").orderBy(F.col("delay_minutes").desc_nulls_last(), F.col("trip_id").asc())
+    ranked = star_trips(wh).withColumn("rank", F.row_number().over(worst).cast("int"))
     return ranked.filter(F.col("rank") <= k).select("line_id", "rank", "trip_id", "delay_minutes", "scheduled_departure")
 
 
@@ -445,33 +435,20 @@ def delay_quantiles_by_line(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_routes_by_line(wh: Warehouse, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct (start, end) routes per line, exact where the estimate is small.
+def approx_distinct_routes_by_line(wh: Warehouse) -> DataFrame:
+    """Trips and distinct (start, end) routes per line, counted exactly.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) estimates every line; lines whose estimate is
-    below ``exact_below`` are recounted exactly from their distinct routes, which are few by
-    definition.  The set of such lines has at most one row per loaded line (every fact row's line
-    is in the line dimension), so broadcasting it is bounded by the dimension.  The estimate is one
-    aggregation that the final plan reuses for both branches.
+    Trips are first counted per combination of keys; station codes, which several versions share, are
+    looked up on those few groups.
     """
-    t = star_trips(wh, with_stations=True)
-    route = F.concat_ws("\u0001", F.col("start_station_id"), F.col("end_station_id"))
-    approx = t.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("exact_trips"),
-        F.approx_count_distinct(route, rsd).alias("_approx"),
-    )
-    small = approx.filter(F.col("_approx") < exact_below).select("line_id")
-    exact = (
-        t.join(F.broadcast(small), "line_id", "left_semi")
-        .select("line_id", "start_station_id", "end_station_id")
-        .distinct()
-        .groupBy("line_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, "line_id", "left").select(
-        "line_id",
-        "exact_trips",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("distinct_routes"),
+    keys = ["line_key", "start_station_key", "end_station_key"]
+    groups = wh.fact().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    groups = lookup_key(groups, wh.dim_line, [("line_key", "line_key")], "line_id", "line_id")
+    for end in ("start", "end"):
+        groups = lookup_key(groups, wh.dim_station, [(f"{end}_station_key", "station_key")], "station_id", f"_{end}")
+    routes = groups.groupBy("line_id", "_start", "_end").agg(F.sum("_n").alias("_n"))
+    return routes.groupBy("line_id").agg(
+        F.sum("_n").alias("exact_trips"), F.count(F.lit(1)).cast("bigint").alias("distinct_routes")
     )
 
 
@@ -590,8 +567,6 @@ def trip_scope_share(wh: Warehouse) -> DataFrame:
 def incidents_with_line(wh: Warehouse) -> DataFrame:
     """Each incident with the line code recovered from its line key."""
     lines = wh.dim_line.select("line_key", "line_id")
-    if fits_broadcast(lines):
-        lines = F.broadcast(lines)
     return wh.dim_incident.join(lines, "line_key", "inner").select(
         "incident_id", "incident_type", "severity_category", "incident_date", "incident_hour", "line_id"
     )

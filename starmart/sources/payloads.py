@@ -17,7 +17,7 @@ _LISTS = ["time", "temperature_2m", "precipitation", "wind_speed_10m", "weather_
 
 
 def _rejection_reason() -> Column:
-    sizes = [F.size(F.col(f"hourly.{name}")) for name in _LISTS]
+    sizes = [F.coalesce(F.size(F.col(f"hourly.{name}")), F.lit(-1)) for name in _LISTS]
     same = sizes[0] >= 0
     for s in sizes[1:]:
         same = same & (s == sizes[0])

@@ -19,8 +19,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
-_PART_VERSION = re.compile(r"^v(\d{6})([ar])$")
+_VERSION = re.compile(r"^v(\d{6,})$")
+_PART_VERSION = re.compile(r"^v(\d{6,})([ar])$")
 
 
 class TableStore:
@@ -114,8 +114,11 @@ class TableStore:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)
         ]
 
-    def write_partitions(self, name: str, df: DataFrame, column: str, replace: bool = False) -> None:
-        """Write ``df`` partitioned by ``column`` as a new append (or replace) version of ``name``."""
+    def write_partitions(self, name: str, df: DataFrame, column: str, replace: bool = False, replaced: list | None = None) -> None:
+        """Write ``df`` partitioned by ``column`` as a new append (or replace) version of ``name``.
+
+        Partitions in ``replaced`` for which ``df`` has no row are recorded as empty.
+        """
         folder = self._Path(f"{self.root}/{name}")
         numbers = []
         if self._fs.exists(folder):
@@ -126,6 +129,8 @@ class TableStore:
         nxt = max(numbers) + 1 if numbers else 1
         target = f"{self.root}/{name}/v{nxt:06d}{'r' if replace else 'a'}"
         df.write.mode("errorifexists").partitionBy(column).parquet(target)
+        for value in {str(v) for v in replaced or []} - set(self._partitions_of(target, column)):
+            self.mark(f"{target[len(self.root) + 1:]}/_empty_{value}")
 
     def write_empty_partitions(self, name: str, schema, column: str, values: list) -> None:
         """Record that partitions ``values`` of ``name`` are now empty (a replace version of them)."""
@@ -152,6 +157,8 @@ class TableStore:
         wanted = None if values is None else {str(v) for v in values}
         live: dict[str, list[str]] = {}
         for _, kind, path in versions:
+            for status in self._fs.listStatus(self._Path(path)) if kind == "r" else []:
+                live.pop(status.getPath().getName().removeprefix("_empty_"), None)
             for part in self._partitions_of(path, column):
                 if wanted is not None and part not in wanted:
                     continue
