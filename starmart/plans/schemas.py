@@ -42,3 +42,12 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("line_key", _L), ("incident_date", T.DateType()), ("incident_hour", _I), ("severity_category", _S), *_AUDIT,
     ),
 }
+
+#: The trip fact with its partition column.
+FACT_SCHEMA = _schema(
+    ("trip_key", _L), ("trip_id", _L), ("line_key", _L), ("start_station_key", _L), ("end_station_key", _L),
+    ("date_key", _I), ("weather_key", _L), ("incident_key", _L), ("scheduled_departure", _TS), ("delay_minutes", _I),
+    ("is_delayed", _B), ("is_cancelled", _B), ("is_peak_hour", _B), ("delay_category", _S), ("time_of_day", _S),
+    ("trip_duration_cat", _S), ("performance_score", _I), ("accm_txn_create_time", _TS),
+    ("accm_txn_complete_time", _TS), ("txn_process_time_hours", _I), *_AUDIT, ("departure_month", _I),
+)

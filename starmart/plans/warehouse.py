@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.plans.calendar import build_calendar
-from starmart.plans.schemas import WAREHOUSE_SCHEMAS
+from starmart.plans.schemas import FACT_SCHEMA, WAREHOUSE_SCHEMAS
 from starmart.plans.fact import FACT_TABLE, append_new_trips, quarantine_rows, read_fact, resolve_trips
 from starmart.plans.trips import prepare_trips
 from starmart.sources.payloads import flatten_payloads
@@ -39,18 +39,16 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name == FACT_TABLE:
-            df = read_fact(self.store)
-        else:
-            df = self.store.read(name)
+            return self.fact()
+        df = self.store.read(name)
         if df is None:
             raise LookupError(f"warehouse table {name} has not been loaded")
         return df
 
     def fact(self, months: list[int] | None = None) -> DataFrame:
+        """The stored fact, or only ``months`` of it; an empty table where no trip has been loaded."""
         df = read_fact(self.store, months)
-        if df is None:
-            raise LookupError("the trip fact has not been loaded")
-        return df
+        return self.store.spark.createDataFrame([], FACT_SCHEMA) if df is None else df
 
     @property
     def dim_date(self) -> DataFrame:
