@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -21,7 +21,6 @@ from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
 _PICKED = 5
-_SLOTS = 128
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -110,7 +109,12 @@ def are_near(a: np.ndarray, b: np.ndarray, share: float) -> bool:
     same = a[::-1][:shorter] == b[::-1][:shorter]
     tail = shorter if same.all() else int(np.argmin(same))
     left = least - head - tail
-    return left <= 0 or matched_words(a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist(), left) >= left
+    if left <= 0:
+        return True
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
+    # What two texts have in common without regard to order bounds what an alignment can match.
+    common = np.minimum(*(np.bincount(x % np.uint32(4096), minlength=4096) for x in (a, b))).sum()
+    return common >= left and matched_words(a.tolist(), b.tolist(), left) >= left
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -120,6 +124,16 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         yield first, last, words, firsts
 
 
+def _part_pairs(keys: Column, parts: int) -> Column:
+    """One hash for every two sketch parts that stand at most three apart (in a circle) and are not NULL."""
+
+    def both(i: Column) -> Column:
+        one, other = F.get(keys, i % parts), F.get(keys, (i + 1 + F.floor(i / parts)) % parts)
+        return F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(i, one, other))
+
+    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(3 * parts - 1)), both))
+
+
 def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     """The pairs (a, b) that an alignment confirms."""
 
@@ -139,10 +153,11 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     """Return doc_id and class_id, the smallest doc_id of its group of near copies, for every document.
 
     Words are runs of letters and digits without regard to case.  Equal word sequences form one text.
-    In each group of candidates every text is first aligned with one of them; then texts that these
-    links leave in different classes are aligned with each other, so no candidate link is lost and no
-    group is expanded into all its pairs.  Documents without words, and NULL ids, are in no group.  Rows
-    that share a doc_id count as one document.
+    In each group of candidates every text is first aligned with one of them.  Then texts that these
+    links leave in different classes are aligned with each other if two neighbouring sketch parts are
+    equal.  With 64 parts, texts that share 80 % of their five-word runs meet so in all but about one of
+    70,000 cases, while texts that only share a long passage seldom do.  Documents without words, and
+    NULL ids, are in no group.  Rows that share a doc_id count as one document.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,19 +169,16 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
                     np.cumsum(mixed(words ^ mixed(places.astype(np.uint64) * _ORDER[seed])), out=row[1:])
                 f1, f2 = (sums[:, firsts[1:]] - sums[:, firsts[:-1]]).view(np.int64)
                 keys = order_sketches(words, firsts, parts).view(np.int64)
-                slots = np.repeat(np.arange(last - first), np.diff(firsts)) * _SLOTS + (words % np.uint64(_SLOTS)).astype(np.int64)
-                bags = np.bincount(slots, minlength=(last - first) * _SLOTS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[first:last], pa.array(np.diff(firsts)), pa.array(f1), pa.array(f2),
                         pa.ListArray.from_arrays(np.arange(0, keys.size + 1, parts, dtype=np.int32), pa.array(keys.ravel())),
-                        pa.ListArray.from_arrays(np.arange(0, bags.size + 1, _SLOTS, dtype=np.int32), pa.array(bags)),
                     ],
-                    ["doc_id", "n", "f1", "f2", "keys", "bag"],
+                    ["doc_id", "n", "f1", "f2", "keys"],
                 )
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, keys array<long>, bag array<int>"), "sketches")
+    sketches = stored(docs.mapInArrow(sketch, "doc_id long, n long, f1 long, f2 long, keys array<long>"), "sketches")
     worded = sketches.where("n > 0 AND doc_id IS NOT NULL")
     texts = worded.groupBy("f1", "f2").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     keyed = texts.select("id", "n", F.explode("keys").alias("key")).where("key <> 0")
@@ -192,17 +204,17 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
         "key", "id", "n", F.coalesce("component", "id").alias("class")
     )
     split = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_ = placed.join(split.select("key"), "key")
-    # Words by hash slot: what two texts have in common there bounds what an alignment can match.
-    bags = worded.join(open_.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "bag")
-    open_ = stored(open_.join(bags.dropDuplicates(["id"]), "id"), "open-groups")
-    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class", "bag"))) for s in "xy")
-    common = F.aggregate(F.zip_with("bag_x", "bag_y", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    open_ = placed.join(split.select("key"), "key").groupBy("id", "class").agg(F.collect_set("key").alias("open"))
+    shared = F.transform("keys", lambda key: F.when(F.array_contains("open", key), key))
+    twice = open_.join(texts, "id").withColumn("keys", shared)
+    twice = stored(twice.select("id", "n", "class", F.explode(_part_pairs(F.col("keys"), parts)).alias("key")), "part-pairs")
+    split = twice.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    twice = twice.join(split.select("key"), "key")
+    x, y = (twice.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class"))) for s in "xy")
     rest = (
         x.join(y, "key")
         .where("id_x < id_y AND class_x <> class_y")
         .where(F.least("n_x", "n_y") >= F.greatest("n_x", "n_y") * share - 1e-6)
-        .where(common >= F.greatest("n_x", "n_y") * share - 1e-6)
         .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
         .distinct()
     )
