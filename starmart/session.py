@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or warehouse tables keep them under the folder the cluster names in
 ``spark.checkpoint.dir``, which must be shared storage (HDFS, S3, ...) on a real cluster.  When the
-setting is absent - a local session started by a test or a notebook - a fresh private folder is
-created once for the session and recorded in the same setting.
+setting is absent - a local session started by a test or a notebook - a fresh private folder becomes
+the checkpoint folder of the session.
 """
 
 from __future__ import annotations
@@ -20,18 +20,13 @@ _lock = threading.Lock()
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared working folder of this session, creating a local one only if unset."""
     with _lock:
+        context = spark.sparkContext
         value = spark.conf.get(_CHECKPOINT_KEY, None)
-        if not value:
-            master = spark.sparkContext.master
-            if not master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir must name a shared folder when running on a cluster"
-                )
-            value = tempfile.mkdtemp(prefix="starmart-")
-            spark.conf.set(_CHECKPOINT_KEY, value)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(value)
-        return value.rstrip("/")
+        if context.getCheckpointDir() is None:
+            if not value and not context.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
+            context.setCheckpointDir(value or tempfile.mkdtemp(prefix="starmart-"))
+        return (value or context.getCheckpointDir()).rstrip("/")
 
 
 def local_session(app_name: str = "starmart", cores: int = 8, time_zone: str = "UTC") -> SparkSession:

@@ -18,8 +18,6 @@ def data_root() -> str:
 def spark():
     session = local_session("starmart-tests", cores=4, time_zone="UTC")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starmart-tests-"))
     yield session
     session.stop()
 
@@ -27,4 +25,4 @@ def spark():
 @pytest.fixture()
 def scratch(spark) -> str:
     """A fresh folder for one test's tables."""
-    return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return tempfile.mkdtemp(prefix="case-")
