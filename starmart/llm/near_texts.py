@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -124,16 +124,6 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         yield first, last, words, firsts
 
 
-def _part_pairs(keys: Column, parts: int) -> Column:
-    """One hash for every two sketch parts that stand at most three apart (in a circle) and are not NULL."""
-
-    def both(i: Column) -> Column:
-        one, other = F.get(keys, i % parts), F.get(keys, (i + 1 + F.floor(i / parts)) % parts)
-        return F.when(one.isNotNull() & other.isNotNull(), F.xxhash64(i, one, other))
-
-    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(3 * parts - 1)), both))
-
-
 def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     """The pairs (a, b) that an alignment confirms."""
 
@@ -154,9 +144,9 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
 
     Words are runs of letters and digits without regard to case.  Equal word sequences form one text.
     In each group of candidates every text is first aligned with one of them.  Then texts that these
-    links leave in different classes are aligned with each other if two neighbouring sketch parts are
+    links leave in different classes are aligned with each other if an eighth of their sketch parts are
     equal.  With 64 parts, texts that share 80 % of their five-word runs meet so in all but about one of
-    70,000 cases, while texts that only share a long passage seldom do.  Documents without words, and
+    20,000 cases, while texts that only share a long passage seldom do.  Documents without words, and
     NULL ids, are in no group.  Rows that share a doc_id count as one document.
     """
 
@@ -204,19 +194,17 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
         "key", "id", "n", F.coalesce("component", "id").alias("class")
     )
     split = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_ = placed.join(split.select("key"), "key").groupBy("id", "class").agg(F.collect_set("key").alias("open"))
-    shared = F.transform("keys", lambda key: F.when(F.array_contains("open", key), key))
-    twice = open_.join(texts, "id").withColumn("keys", shared)
-    twice = stored(twice.select("id", "n", "class", F.explode(_part_pairs(F.col("keys"), parts)).alias("key")), "part-pairs")
-    split = twice.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    twice = twice.join(split.select("key"), "key")
-    x, y = (twice.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class"))) for s in "xy")
+    left = placed.join(split.select("key"), "key").join(texts.select("id", "keys"), "id")
+    left = stored(left.select("key", "id", "n", "class", "keys"), "split-groups")
+    x, y = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class", "keys"))) for s in "xy")
+    equal = F.array_intersect("keys_x", "keys_y")
     rest = (
         x.join(y, "key")
         .where("id_x < id_y AND class_x <> class_y")
         .where(F.least("n_x", "n_y") >= F.greatest("n_x", "n_y") * share - 1e-6)
+        # Two texts come out once, where their first equal part brings them together.
+        .where((F.size(equal) >= parts // 8) & (F.get(equal, F.lit(0)) == F.col("key")))
         .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
-        .distinct()
     )
     more = stored(_verified(rest, words, share), "near-links")
     if not more.isEmpty():
