@@ -9,11 +9,12 @@ alignment matches at least 80 % of the longer one's words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -21,6 +22,7 @@ from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
 _PICKED = 5
+_BITS = 8  # of each sketch part, compared before the whole parts
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -124,6 +126,16 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         yield first, last, words, firsts
 
 
+def _bit_rows(keys: Column) -> list[Column]:
+    """The k-th bits of all sketch parts as one number, for each k: parts that differ in a bit are unequal."""
+
+    def row(k: int) -> Column:
+        bit = lambda key: F.shiftright(key, k).bitwiseAND(F.lit(1))
+        return F.aggregate(keys, F.lit(0).cast("long"), lambda bits, key: F.shiftleft(bits, 1).bitwiseOR(bit(key)))
+
+    return [row(k).alias(f"bits{k}") for k in range(_BITS)]
+
+
 def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     """The pairs (a, b) that an alignment confirms."""
 
@@ -172,8 +184,9 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     worded = sketches.where("n > 0 AND doc_id IS NOT NULL")
     texts = worded.groupBy("f1", "f2").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     keyed = texts.select("id", "n", F.explode("keys").alias("key")).where("key <> 0")
-    # The first text of a group is another one for each key, so a poor choice in one is made good in others.
-    groups = keyed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("first"), F.count("*").alias("size"))
+    # Groups choose their first text by one of two orders: those with much the same texts mostly agree on it,
+    # so that few pairs are aligned, and a poor choice in some groups is made good in others.
+    groups = keyed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", F.pmod("key", F.lit(2)))).alias("first"), F.count("*").alias("size"))
     members = stored(keyed.join(groups.where("size > 1").select("key", "first"), "key"), "members")
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
@@ -195,25 +208,30 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     )
     split = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     left = placed.join(split.select("key"), "key").join(texts.select("id", "keys"), "id")
-    left = stored(left.select("key", "id", "n", "class", "keys"), "split-groups")
-    x, y = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "class", "keys"))) for s in "xy")
+    left = stored(left.select("key", "id", "n", "class", "keys", *_bit_rows(F.col("keys"))), "split-groups")
+    x, y = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in left.columns[1:])) for s in "xy")
+    unequal = reduce(Column.bitwiseOR, (F.col(f"bits{k}_x").bitwiseXOR(F.col(f"bits{k}_y")) for k in range(_BITS)))
     equal = F.array_intersect("keys_x", "keys_y")
     rest = (
         x.join(y, "key")
         .where("id_x < id_y AND class_x <> class_y")
         .where(F.least("n_x", "n_y") >= F.greatest("n_x", "n_y") * share - 1e-6)
+        .where(F.bit_count(unequal) <= parts - parts // 8)  # cheap, and true for all that pass the next line
         # Two texts come out once, where their first equal part brings them together.
         .where((F.size(equal) >= parts // 8) & (F.get(equal, F.lit(0)) == F.col("key")))
         .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
     )
-    more = stored(_verified(rest, words, share), "near-links")
-    if not more.isEmpty():
-        classes = components(links.unionByName(more))
+    more = _verified(rest, words, share)
+    for end in "ab":
+        named = classes.select(F.col("node").alias(end), "component")
+        more = more.join(named, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = components(more).select(F.col("node").alias("class_id"), "component")
 
     # Equal texts: their smallest id stands for them in the links.
     by_text = texts.select("f1", "f2", "id").join(classes, F.col("id") == F.col("node"), "left").select(
         "f1", "f2", F.coalesce("component", "id").alias("class_id")
     )
+    by_text = by_text.join(merged, "class_id", "left").select("f1", "f2", F.coalesce("component", "class_id").alias("class_id"))
     found = worded.select("doc_id", "f1", "f2").join(by_text, ["f1", "f2"]).select("doc_id", "class_id")
     alone = sketches.where("n = 0 OR doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
     return found.unionByName(alone).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
