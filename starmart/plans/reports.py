@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.bands import time_of_day, trip_status
@@ -268,21 +268,34 @@ def station_hub_effect(wh: Warehouse) -> DataFrame:
 
 
 # -- hierarchies and cubes -----------------------------------------------------------------------
+def _finest(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    """Counts and sums of each finest group, so that subtotals copy groups and not trips."""
+    return trips.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_trips"),
+        F.count_if(F.col("is_delayed")).alias("_delayed"),
+        F.sum("delay_minutes").alias("_minutes"),
+        F.count("delay_minutes").alias("_timed"),
+    )
+
+
+def _mean_delay() -> Column:
+    return F.try_divide(F.sum("_minutes"), F.sum("_timed")).cast("double")
+
+
 def date_rollup(wh: Warehouse) -> DataFrame:
     """Trip counts and delay with subtotals by year, quarter, month and day."""
-    t = wh.fact().select(
-        F.year("scheduled_departure").cast("int").alias("year"),
-        F.quarter("scheduled_departure").cast("int").alias("quarter"),
-        F.month("scheduled_departure").cast("int").alias("month"),
-        F.to_date("scheduled_departure").alias("full_date"),
-        "is_delayed",
-        "delay_minutes",
+    day = F.col("full_date")
+    t = _finest(wh.fact(), F.to_date("scheduled_departure").alias("full_date")).select(
+        F.year(day).cast("int").alias("year"),
+        F.quarter(day).cast("int").alias("quarter"),
+        F.month(day).cast("int").alias("month"),
+        "*",
     )
     g = t.rollup("year", "quarter", "month", "full_date").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("trip_count"),
-        F.count_if(F.col("is_delayed")).alias("delayed_count"),
-        F.avg("delay_minutes").cast("double").alias("avg_delay"),
+        F.sum("_trips").alias("trip_count"),
+        F.sum("_delayed").alias("delayed_count"),
+        _mean_delay().alias("avg_delay"),
     )
     level = (
         F.when(F.col("_g") == 0, "day")
@@ -296,12 +309,12 @@ def date_rollup(wh: Warehouse) -> DataFrame:
 
 def network_rollup(wh: Warehouse) -> DataFrame:
     """Trip counts and delay with subtotals for the network, each line and each start station within a line."""
-    t = star_trips(wh, with_stations=True)
+    t = _finest(star_trips(wh, with_stations=True), "line_id", "start_station_id")
     g = t.rollup("line_id", "start_station_id").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("trip_count"),
-        F.count_if(F.col("is_delayed")).alias("delayed_count"),
-        F.avg("delay_minutes").cast("double").alias("avg_delay"),
+        F.sum("_trips").alias("trip_count"),
+        F.sum("_delayed").alias("delayed_count"),
+        _mean_delay().alias("avg_delay"),
     )
     level = F.when(F.col("_g") == 0, "station").when(F.col("_g") == 1, "line").otherwise("network")
     return g.select(level.alias("level"), "line_id", "start_station_id", "trip_count", "delayed_count", "avg_delay")
@@ -309,11 +322,11 @@ def network_rollup(wh: Warehouse) -> DataFrame:
 
 def punctuality_cube(wh: Warehouse) -> DataFrame:
     """Trip counts and mean delay for every combination of month, line and delay category, with all subtotals."""
-    t = star_trips(wh).withColumn("month_key", month_key("scheduled_departure"))
+    t = _finest(star_trips(wh), month_key("scheduled_departure").alias("month_key"), "line_id", "delay_category")
     g = t.cube("month_key", "line_id", "delay_category").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("delay_minutes").cast("double").alias("avg_delay"),
+        F.sum("_trips").alias("trip_count"),
+        _mean_delay().alias("avg_delay"),
     )
     return g.select("grouping_id", "month_key", "line_id", "delay_category", "trip_count", "avg_delay")
 
