@@ -9,12 +9,11 @@ alignment matches at least 80 % of the longer one's words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -22,7 +21,7 @@ from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
 _PICKED = 5
-_BITS = 8  # of each sketch part, compared before the whole parts
+_TILE = 256  # about as many texts of a group meet as many others in one call
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -126,16 +125,6 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         yield first, last, words, firsts
 
 
-def _bit_rows(keys: Column) -> list[Column]:
-    """The k-th bits of all sketch parts as one number, for each k: parts that differ in a bit are unequal."""
-
-    def row(k: int) -> Column:
-        bit = lambda key: F.shiftright(key, k).bitwiseAND(F.lit(1))
-        return F.aggregate(keys, F.lit(0).cast("long"), lambda bits, key: F.shiftleft(bits, 1).bitwiseOR(bit(key)))
-
-    return [row(k).alias(f"bits{k}") for k in range(_BITS)]
-
-
 def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     """The pairs (a, b) that an alignment confirms."""
 
@@ -151,15 +140,39 @@ def _verified(pairs: DataFrame, words: DataFrame, share: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(confirm, "a long, b long")
 
 
+def _class_links(tile: pa.Table, share: float) -> pa.Table:
+    """Links (a, b) between classes of which texts in ``tile`` are near, enough to connect all of these.
+
+    The tile's rows share one sketch part.  Two texts that also share an earlier part are left to that one.
+    """
+    tile = tile.combine_chunks()
+    classes, blocks, n = (tile.column(c).to_numpy().copy() for c in ("class", "block", "n"))
+    keys = np.stack(tile.column("keys").to_numpy())
+    words = [np.frombuffer(w.as_buffer(), np.uint32) for w in tile.column("words")]
+    earlier = keys[:, : int(np.argmax(keys[0] == tile.column("key")[0].as_py()))]
+    across = tile.column("low")[0] != tile.column("high")[0]
+    links = []
+    for i in range(len(classes) - 1):
+        rest = slice(i + 1, None)
+        wanted = (classes[rest] != classes[i]) & (np.minimum(n[rest], n[i]) >= np.maximum(n[rest], n[i]) * share - 1e-6)
+        if across:
+            wanted &= blocks[rest] != blocks[i]
+        at = np.flatnonzero(wanted) + i + 1
+        for j in at[(earlier[at] != earlier[i]).all(axis=1)]:
+            if classes[i] != classes[j] and are_near(words[i], words[j], share):
+                links.append((classes[i], classes[j]))
+                classes[classes == classes[j]] = classes[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> DataFrame:
     """Return doc_id and class_id, the smallest doc_id of its group of near copies, for every document.
 
     Words are runs of letters and digits without regard to case.  Equal word sequences form one text.
-    In each group of candidates every text is first aligned with one of them.  Then texts that these
-    links leave in different classes are aligned with each other if an eighth of their sketch parts are
-    equal.  With 64 parts, texts that share 80 % of their five-word runs meet so in all but about one of
-    20,000 cases, while texts that only share a long passage seldom do.  Documents without words, and
-    NULL ids, are in no group.  Rows that share a doc_id count as one document.
+    In each group of candidates every text is first aligned with one of them.  Then all texts that these
+    links leave in different classes are aligned with each other, so no candidate link is lost; the cost
+    of that grows with the square of the texts that share a passage but are not near.  Documents without
+    words, and NULL ids, are in no group.  Rows that share a doc_id count as one document.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,28 +216,18 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     links = stored(_verified(pairs, words, share), "near-links")
 
     classes = components(links)
-    placed = members.join(classes, members.id == classes.node, "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("class")
-    )
-    split = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    left = placed.join(split.select("key"), "key").join(texts.select("id", "keys"), "id")
-    left = stored(left.select("key", "id", "n", "class", "keys", *_bit_rows(F.col("keys"))), "split-groups")
-    x, y = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in left.columns[1:])) for s in "xy")
-    unequal = reduce(Column.bitwiseOR, (F.col(f"bits{k}_x").bitwiseXOR(F.col(f"bits{k}_y")) for k in range(_BITS)))
-    equal = F.array_intersect("keys_x", "keys_y")
-    rest = (
-        x.join(y, "key")
-        .where("id_x < id_y AND class_x <> class_y")
-        .where(F.least("n_x", "n_y") >= F.greatest("n_x", "n_y") * share - 1e-6)
-        .where(F.bit_count(unequal) <= parts - parts // 8)  # cheap, and true for all that pass the next line
-        # Two texts come out once, where their first equal part brings them together.
-        .where((F.size(equal) >= parts // 8) & (F.get(equal, F.lit(0)) == F.col("key")))
-        .select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
+    # The first text of a group has met all others.
+    placed = members.where("id <> first").join(classes, members.id == classes.node, "left").select(
+        "key", "id", F.coalesce("component", "id").alias("class")
     )
-    more = _verified(rest, words, share)
-    for end in "ab":
-        named = classes.select(F.col("node").alias(end), "component")
-        more = more.join(named, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    split = placed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("size"))
+    split = split.where("least < most").select("key", F.ceil(F.col("size") / _TILE).alias("blocks"))
+    # Large groups are cut into blocks, and every two blocks meet in a tile of their own.
+    left = placed.join(split, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    left = left.select("key", "id", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    left = left.join(texts.select("id", "n", "keys"), "id").join(words.select(F.col("doc_id").alias("id"), "words").dropDuplicates(["id"]), "id")
+    more = left.groupBy("key", "low", "high").applyInArrow(lambda tile: _class_links(tile, share), "a long, b long")
     merged = components(more).select(F.col("node").alias("class_id"), "component")
 
     # Equal texts: their smallest id stands for them in the links.
