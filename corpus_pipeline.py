@@ -16,7 +16,7 @@ from starmart.llm.tables import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or none with letters."""
+    """Drop documents without a known language: no text, no letters, or a script that no labelled document has."""
     return languages.in_known_language(docs, languages.learn_profiles(docs))
 
 

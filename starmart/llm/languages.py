@@ -128,14 +128,14 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
 
 
 def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; a NULL in lang is filled with it."""
+    """The rows of ``docs`` whose text shares n-grams with a profile; a NULL in lang is filled with the nearest."""
     index = ProfileIndex(profiles)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([lang for lang, _ in index.of_column(batch.column("text"))], pa.string())
+            found = pa.array([lang if score > 0 else None for lang, score in index.of_column(batch.column("text"))], pa.string())
             at = batch.schema.get_field_index("lang")
             filled = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at), found.cast(batch.column(at).type)))
-            yield filled.filter(pc.not_equal(found, UNKNOWN))
+            yield filled.filter(pc.is_valid(found))
 
     return docs.mapInArrow(select, docs.schema)
