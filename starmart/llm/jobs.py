@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, mixing, near_texts, near_vectors, personal, phrases, token_counts, token_files
+from starmart.llm import languages, leaks, line_runs, merkle, mixing, near_texts, near_vectors, personal, phrases, repetition, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -106,3 +106,39 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     counts = [F.regexp_count("rules", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2("rules", 256).alias("base_sha256"), F.array_join(in_order, ",").alias("spans"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of a Merkle manifest of all documents, and whether each document still leads to its root.
+
+    One document in five, by checksum of its id, is checked with its capital letters A-Z lower-cased, as a
+    test that changed texts are noticed.
+    """
+    docs = _table(spark, source_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, merkle.row_digest(*columns, lower))
+    proved = merkle.prove(docs.withColumn("changed_leaf", changed), "changed_leaf")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed_leaf", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats in each document, and whether it passes the rules on repetition."""
+    return repetition.measure(_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        repetition.too_short_or_repetitive().alias("base_failed"),
+        repetition.repeats_little().alias("kept"),
+        "longest_repeat",
+    )
