@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import languages, leaks, line_runs, merkle, mixing, near_texts, near_vectors, personal, phrases, repetition, token_counts, token_files
+from starmart.llm import collocations, languages, leaks, line_runs, merkle, mixing, near_texts, near_vectors, personal, phrases, repetition, token_counts, token_files
 from starmart.llm.pretokens import read_vocabulary
 
 _VOCABULARY = "byte_bpe_50k.json"
@@ -142,3 +142,8 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
         repetition.repeats_little().alias("kept"),
         "longest_repeat",
     )
+
+
+def word_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return collocations.best_phrases(collocations.mine_phrases(_table(spark, source_dir, "documents")))

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.tables import numbered, stored
 
 #: Nodes that become one node of the next level.
 RUN = 16
@@ -63,21 +63,6 @@ class Forest:
     roots: DataFrame
 
 
-def _in_place(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """Number the rows of each tree from 0 in the given order, and count them; no tree has to fit in a task."""
-    keys = ["tree", *order]
-    sorted_rows = leaves.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("row", F.monotonically_increasing_id())
-    rows = stored(sorted_rows, "manifest-rows").withColumn("part", F.shiftright("row", 33))
-    parts = rows.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
-    tree = Window.partitionBy("tree")
-    before = F.sum("rows").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select(
-        F.col("tree").alias("its_tree"), F.col("part").alias("its_part"), (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"), F.sum("rows").over(tree).alias("count")
-    )
-    same = F.col("tree").eqNullSafe(F.col("its_tree")) & (F.col("part") == F.col("its_part"))
-    return rows.join(parts, same).select(*leaves.columns, (F.col("row") + F.col("shift")).alias("place"), "count")
-
-
 def _fewer(count: Column, levels: int) -> Column:
     """Nodes of a tree that are left some levels further up."""
     return F.ceil(count / F.lit(RUN**levels)).cast("long")
@@ -95,7 +80,7 @@ def grow(leaves: DataFrame, order: list[str]) -> Forest:
 
     All other columns of ``leaves`` are kept with the leaves.
     """
-    nodes = _in_place(leaves, order)
+    nodes = numbered(leaves, ["tree"], order)
     levels = []
     while True:
         inside = [c for c in nodes.columns if c not in ("tree", "place", "count")]

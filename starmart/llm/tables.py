@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.session import shared_dir
@@ -29,6 +29,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0 in the given order, and the group's ``count`` of rows.
+
+    Rows are cut into sorted ranges and shifted by what earlier ranges hold, so no group has to fit in a task.
+    Rows that are equal in ``order`` get places in any order.
+    """
+    keys = [*group, *order]
+    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    ranges = stored(ranges, "numbered").withColumn("_range", F.shiftright("_row", 33))
+    sizes = ranges.groupBy(*group, "_range").agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("size"))
+    of_group = Window.partitionBy(*map(F.col, group)) if group else Window.partitionBy(F.lit(0))
+    before = F.sum("size").over(of_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = sizes.select(
+        *[F.col(g).alias(f"_{g}") for g in group],
+        F.col("_range").alias("_its_range"),
+        (F.coalesce(before, F.lit(0)) - F.col("first")).alias("_shift"),
+        F.sum("size").over(of_group).alias("count"),
+    )
+    same = F.col("_range") == F.col("_its_range")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return ranges.join(shifts, same).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"), "count")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
