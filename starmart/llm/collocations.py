@@ -75,7 +75,7 @@ def coded_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     width = TILE * CORNER
     corner = (left < width) & (right < width)
     tile = np.where(corner, left // TILE * CORNER + right // TILE, 0)
-    filled = np.bincount(tile[corner], minlength=CORNER * CORNER) * 16 >= TILE * TILE
+    filled = np.bincount(tile[corner], minlength=CORNER * CORNER) * 4 >= TILE * TILE
     dense = corner & filled[tile]
     number = np.cumsum(filled) - 1
     cells = (number[tile[dense]] * TILE + left[dense] % TILE) * TILE + right[dense] % TILE
@@ -121,8 +121,11 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("text", lang.alias("lang")).mapInArrow(coded, f"{_BLOCKS}, lang string, words array<string>")
 
 
-def _paired(blocks: DataFrame, ids: DataFrame) -> DataFrame:
-    """Blocks with the pairs of neighbouring ids, given the ids (block, code, id) of the blocks' codes."""
+def _paired(blocks: DataFrame, ids: DataFrame, with_codes: bool) -> DataFrame:
+    """Blocks with the pairs of neighbouring ids, given the ids (block, code, id) of the blocks' codes.
+
+    Only the counts are kept unless a further step needs the pairs' codes.
+    """
 
     def paired(block: pa.Table, found: pa.Table) -> pa.Table:
         out = {name: [] for name in ("block", "codes", "n", "lefts", "rights")}
@@ -135,6 +138,7 @@ def _paired(blocks: DataFrame, ids: DataFrame) -> DataFrame:
             if len(both):
                 pairs = np.full(len(symbols), -1, "<i4")
                 pairs[both], lefts, rights, n = coded_pairs(symbols[both], symbols[both + 1])
+                pairs = pairs if with_codes else pairs[:0]
                 for name, value in zip(out, (row["block"], pairs.tobytes(), n, lefts, rights)):
                     out[name].append(value)
         longs = pa.list_(pa.int64())
@@ -144,12 +148,17 @@ def _paired(blocks: DataFrame, ids: DataFrame) -> DataFrame:
     return groups.applyInArrow(paired, f"{_BLOCKS}, lefts array<long>, rights array<long>")
 
 
+def _ranked(totals: DataFrame, key: list[str]) -> DataFrame:
+    """Give each entry (key, a) an id, the most frequent first."""
+    ranked = numbered(totals.withColumn("rarity", -F.col("a")), [], ["rarity", *key])
+    return stored(ranked.select(*key, "a", F.col("place").alias("id")), "phrase-ids")
+
+
 def _frequent(entries: DataFrame, key: list[str], least: int) -> tuple[DataFrame, DataFrame]:
     """Entries (key, a, id) found at least ``least`` times in all blocks, and the ids of each block's codes."""
     total = F.sum("n").over(Window.partitionBy(*key))
-    kept = stored(entries.withColumn("a", total).where(F.col("a") >= least), "phrase-entries")
-    distinct = kept.groupBy(*key).agg(F.first("a").alias("a"), (-F.first("a")).alias("rarity"))
-    ranked = stored(numbered(distinct, [], ["rarity", *key]).select(*key, "a", F.col("place").alias("id")), "phrase-ids")
+    kept = stored(entries.select("block", "code", *key, total.alias("a")).where(F.col("a") >= least), "phrase-entries")
+    ranked = _ranked(kept.groupBy(*key).agg(F.first("a").alias("a")), key)
     return ranked, kept.join(ranked.drop("a"), key).select("block", "code", "id")
 
 
@@ -181,11 +190,14 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     none = F.array().cast("array<long>")
     known = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", none.alias("heads"), none.alias("tails"))
     found, shorter = [], None
-    for _ in range(longest - 1):
-        blocks = stored(_paired(blocks, ids), "phrase-blocks")
+    for length in range(2, longest + 1):
+        blocks = stored(_paired(blocks, ids, length < longest), "phrase-blocks")
         entries = blocks.select("block", F.posexplode(F.arrays_zip("lefts", "rights", "n")).alias("code", "entry"))
         entries = entries.select("block", "code", F.col("entry.lefts").alias("left"), F.col("entry.rights").alias("right"), F.col("entry.n").alias("n"))
-        pairs, ids = _frequent(entries, ["left", "right"], least)
+        if length < longest:
+            pairs, ids = _frequent(entries, ["left", "right"], least)
+        else:
+            pairs = _ranked(entries.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least), ["left", "right"])
         if shorter is not None:
             parts = pairs.select(F.explode(F.array("left", "right")).alias("id"), F.col("a").alias("longer"))
             parts = parts.groupBy("id").agg(F.max("longer").alias("longer"))
