@@ -2,8 +2,8 @@
 
 Each notice names a trip (``txn_id``) and a completion time.  The feed is reduced to one row per
 trip (latest parsed time) before it meets the fact, so the update join never multiplies rows.
-Only the departure months that contain a completed or backfilled trip are rewritten, as a new
-replace version of those months in the table store; the other months are not touched.
+Only the departure months that contain a completed or backfilled trip are rewritten; the other
+months are not touched.
 """
 
 from __future__ import annotations
@@ -67,9 +67,10 @@ def apply_completions(store: TableStore, feed: DataFrame, load_ts: datetime) ->
     Notices whose time does not parse are written to ``completion_quarantine``.  Months affected
     are those in which the feed changes a completion time or a trip has no create time.
     The list of months is small (one value per month of departures) and is the only thing
-    collected to the driver.  Only those months are rewritten, as one replace version.
+    collected to the driver.  Only those months are rewritten.
     """
     store.write("completion_quarantine", completion_quarantine(feed))
+    store.recover(FACT_TABLE, PARTITION_COLUMN)
     fact = read_fact(store)
     if fact is None:
         return []

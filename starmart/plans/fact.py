@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from starmart.functions.timeparts import month_key
 from starmart.operators.keys import assign_keys, max_key
 from starmart.operators.lookup import lookup_key
+from starmart.plans.schemas import FACT_SCHEMA
 from starmart.sources.store import TableStore
 
 PARTITION_COLUMN = "departure_month"
@@ -148,7 +149,7 @@ FACT_TABLE = "fact_trip"
 
 def read_fact(store: TableStore, months: list[int] | None = None) -> DataFrame | None:
     """The stored fact (all months, or only ``months``), or None when nothing was loaded yet."""
-    return store.read_partitions(FACT_TABLE, PARTITION_COLUMN, months)
+    return store.read_partitions(FACT_TABLE, PARTITION_COLUMN, months, FACT_SCHEMA)
 
 
 def ensure_lifecycle_columns(fact: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def _highest_key(store: TableStore, existing: DataFrame | None) -> int:
 
 
 def append_new_trips(store: TableStore, resolved: DataFrame, load_ts: datetime) -> None:
-    """Append resolved trips not yet in the fact as a new append version of its months.
+    """Append resolved trips not yet in the fact to its months.
 
     Trip ids ascend with time, so the existing fact is read only for the incoming id range: the
     range filter reaches the Parquet scan and skips row groups outside it, and only that slice of

@@ -1,16 +1,12 @@
-"""A folder of warehouse tables whose next states are written as new versions.
-
-Spark refuses to overwrite a table it is reading, and a job that dies part way must not leave a
-half-written table behind.  Each write of a table therefore goes to a fresh version folder; the
-table's current state is the newest version whose Spark job committed (it holds ``_SUCCESS``).
-A failed write is simply ignored by readers and the next write takes a higher version number.
-Nothing is ever deleted: older versions stay readable until an operator removes them.
-
-Large partitioned tables (the trip fact) are written as versions that hold only the partitions
-they touch.  An ``a`` (append) version adds rows to its partitions; an ``r`` (replace) version
-replaces its partitions.  A partition's rows are those of its newest replace version plus every
-later append version, so a load appends without copying and an update rewrites only the
-partitions it changes.
+"""A folder of warehouse tables, all of them plain Parquet.
+
+Spark refuses to overwrite a table it is reading, and a job that dies part way must not leave a half-written
+table behind.  Small tables are therefore written to a fresh folder each time; the newest one whose Spark job
+committed (it holds ``_SUCCESS``) is current.  Older ones stay readable until an operator removes them.
+
+Large tables, such as the trip fact, are one folder partitioned by a column.  New rows are appended.  Changed
+partitions are first written beside the table and then put in its place by Spark's dynamic partition
+overwrite; ``recover`` repeats that last step if a stopped job left it unfinished.
 """
 
 from __future__ import annotations
@@ -18,13 +14,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6,})$")
-_PART_VERSION = re.compile(r"^v(\d{6,})([ar])$")
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder on any Hadoop-compatible file system."""
+    """Parquet tables under one root folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -94,92 +91,49 @@ class TableStore:
                     found.add(n[len("_tag_"):])
         return found
 
-    # -- partitioned tables written partition by partition -------------------------------------
-    def _part_versions(self, name: str) -> list[tuple[int, str, str]]:
-        folder = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            m = _PART_VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                found.append((int(m.group(1)), m.group(2), status.getPath().toString()))
-        return sorted(found)
-
-    def _partitions_of(self, version_path: str, column: str) -> list[str]:
-        prefix = column + "="
-        return [
-            st.getPath().getName()[len(prefix):]
-            for st in self._fs.listStatus(self._Path(version_path))
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)
-        ]
-
+    # -- partitioned tables --------------------------------------------------------------------
     def write_partitions(self, name: str, df: DataFrame, column: str, replace: bool = False, replaced: list | None = None) -> None:
-        """Write ``df`` partitioned by ``column`` as a new append (or replace) version of ``name``.
+        """Append ``df`` to the table partitioned by ``column``, or replace the partitions it has rows for.
 
-        Partitions in ``replaced`` for which ``df`` has no row are recorded as empty.
+        Partitions in ``replaced`` for which ``df`` has no row become empty.
         """
-        folder = self._Path(f"{self.root}/{name}")
-        numbers = []
-        if self._fs.exists(folder):
-            for status in self._fs.listStatus(folder):
-                m = _PART_VERSION.match(status.getPath().getName())
-                if m:
-                    numbers.append(int(m.group(1)))
-        nxt = max(numbers) + 1 if numbers else 1
-        target = f"{self.root}/{name}/v{nxt:06d}{'r' if replace else 'a'}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(target)
-        for value in {str(v) for v in replaced or []} - set(self._partitions_of(target, column)):
-            self.mark(f"{target[len(self.root) + 1:]}/_empty_{value}")
-
-    def write_empty_partitions(self, name: str, schema, column: str, values: list) -> None:
-        """Record that partitions ``values`` of ``name`` are now empty (a replace version of them)."""
-        folder = self._Path(f"{self.root}/{name}")
-        numbers = []
-        if self._fs.exists(folder):
-            for status in self._fs.listStatus(folder):
-                m = _PART_VERSION.match(status.getPath().getName())
-                if m:
-                    numbers.append(int(m.group(1)))
-        nxt = max(numbers) + 1 if numbers else 1
-        target = f"{self.root}/{name}/v{nxt:06d}r"
-        data = [f for f in schema.fieldNames() if f != column]
-        empty = self.spark.createDataFrame([], schema.simpleString()).select(*data)
-        for v in values:
-            empty.write.mode("errorifexists").parquet(f"{target}/{column}={v}")
-        self.mark(f"{name}/v{nxt:06d}r/_SUCCESS")
-
-    def read_partitions(self, name: str, column: str, values: list | None = None) -> DataFrame | None:
-        """Current rows of a partitioned table, optionally only the partitions in ``values``."""
-        versions = self._part_versions(name)
-        if not versions:
-            return None
-        wanted = None if values is None else {str(v) for v in values}
-        live: dict[str, list[str]] = {}
-        for _, kind, path in versions:
-            for status in self._fs.listStatus(self._Path(path)) if kind == "r" else []:
-                live.pop(status.getPath().getName().removeprefix("_empty_"), None)
-            for part in self._partitions_of(path, column):
-                if wanted is not None and part not in wanted:
-                    continue
-                if kind == "r":
-                    live[part] = [path]
-                else:
-                    live.setdefault(part, []).append(path)
-        by_version: dict[str, list[str]] = {}
-        for part, paths in live.items():
-            for path in paths:
-                by_version.setdefault(path, []).append(f"{path}/{column}={part}")
-        frames = [
-            self.spark.read.option("basePath", base).parquet(*sorted(parts))
-            for base, parts in sorted(by_version.items())
-        ]
-        if not frames:
+        if not replace:
+            df.write.mode("append").partitionBy(column).parquet(self.folder(name))
+            return
+        df.write.mode("overwrite").parquet(self._next(name))
+        self._put_in_place(name, column, replaced or [])
+
+    def _next(self, name: str) -> str:
+        return self.folder(f"_next_{name}")
+
+    def _put_in_place(self, name: str, column: str, replaced: list) -> None:
+        rows = self.spark.read.parquet(self._next(name))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.folder(name))
+        if replaced:
+            filled = {r[0] for r in rows.select(column).where(F.col(column).isin(replaced)).distinct().collect()}
+            for value in set(replaced) - filled:
+                rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{self.folder(name)}/{column}={value}")
+        self.mark(f"_next_{name}/_in_place")
+
+    def recover(self, name: str, column: str) -> None:
+        """Finish a replacement of partitions that a stopped job had written but not put in place."""
+        written = self._next(name)
+        if self.exists(f"{written}/_SUCCESS") and not self.exists(f"{written}/_in_place"):
+            self._put_in_place(name, column, [])
+
+    def read_partitions(
+        self, name: str, column: str, values: list | None = None, schema: StructType | None = None
+    ) -> DataFrame | None:
+        """A partitioned table, or only the partitions in ``values``; None if nothing was written yet.
+
+        With a ``schema``, columns that older files lack are NULL.
+        """
+        folder = self._Path(self.folder(name))
+        if not self._fs.exists(folder) or not any(s.isDirectory() for s in self._fs.listStatus(folder)):
             return None
-        result = frames[0]
-        for f in frames[1:]:
-            result = result.unionByName(f)
-        return result
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        rows = reader.parquet(self.folder(name))
+        return rows if values is None else rows.where(F.col(column).isin(values))
 
     # -- plain folders -------------------------------------------------------------------------
     def folder(self, name: str) -> str:
