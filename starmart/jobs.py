@@ -20,22 +20,29 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.plans import completions as comp
+from starmart.plans import deliveries
 from starmart.plans import dimensions as dims
 from starmart.plans import reports
 from starmart.plans import trips as trip_plans
+from starmart.plans import views
 from starmart.plans.calendar import calendar_counts, holiday_days
 from starmart.plans.fact import FACT_COLUMNS, FACT_NULLABLE, PARTITION_COLUMN, fact_rows
+from starmart.plans.checks import RowChecks
+from starmart.plans.schemas import MAX_LENGTHS
 from starmart.plans.warehouse import (
     DEFAULT_CALENDAR,
     DEFAULT_LOAD_TS,
     Warehouse,
+    apply_batches,
     load_warehouse,
+    retry_quarantined,
     table_row_counts,
 )
 from starmart.session import shared_dir
 from starmart.sources.payloads import flatten_payloads, rejected_payloads
-from starmart.sources.raw import SOURCE_SCHEMAS, read_source, source_path
-from starmart.sources.staging import stage_sources
+from starmart.sources.csv_extracts import control_totals, read_exact_csv
+from starmart.sources.raw import SOURCE_SCHEMAS, read_source, read_with_defaults, source_path
+from starmart.sources.staging import STAGED_SOURCES, stage_sources
 from starmart.sources.store import TableStore
 
 _build_lock = threading.Lock()
@@ -104,6 +111,11 @@ def warehouse(spark: SparkSession, source_dir: str, completed: bool = False) ->
     return Warehouse(TableStore(spark, found))
 
 
+def _place(spark: SparkSession, source_dir: str, name: str) -> TableStore:
+    """The tables of one job over one source folder: each run finds, and replaces, those of the run before."""
+    return TableStore(spark, f"{shared_dir(spark)}/{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:20]}")
+
+
 def _without_partition(df: DataFrame) -> DataFrame:
     return df.drop(PARTITION_COLUMN)
 
@@ -111,8 +123,14 @@ def _without_partition(df: DataFrame) -> DataFrame:
 # -- sources and staging -------------------------------------------------------------------------
 def stage_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the six raw extracts unchanged and report each staging table's row count."""
-    store = TableStore(spark, f"{shared_dir(spark)}/staging-{uuid.uuid4().hex}")
-    return stage_sources(spark, source_dir, store)
+    return stage_sources(spark, source_dir, _place(spark, source_dir, "staging"))
+
+
+def load_csv_extracts(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the extracts in ``csv_dir`` (``<name>.csv``) into staging and report control totals per column."""
+    store = _place(spark, csv_dir, "csv-staging")
+    staged = {n: store.write(f"stg_{n}", read_exact_csv(spark, f"{csv_dir}/{n}.csv", SOURCE_SCHEMAS[n])) for n in STAGED_SOURCES}
+    return control_totals(staged)
 
 
 def staging_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -193,10 +211,9 @@ def prepare_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def invalid_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trip delivery that fails validation, with the first rule it breaks.
 
-    The rows are written to a delivery quarantine table (a new folder under the shared folder)
-    and returned as stored.
+    The rows replace those of the last run in a delivery quarantine table and are returned as stored.
     """
-    store = TableStore(spark, f"{shared_dir(spark)}/delivery-quarantine-{uuid.uuid4().hex}")
+    store = _place(spark, source_dir, "delivery-quarantine")
     return store.write("trip_delivery_quarantine", trip_plans.invalid_trip_rows(read_source(spark, source_dir, "trip_feed")))
 
 
@@ -296,10 +313,57 @@ def weather_source_disagreement(spark: SparkSession, source_dir: str) -> DataFra
 
 # -- fact ----------------------------------------------------------------------------------------
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole load into a new warehouse and report every table's size."""
-    store = TableStore(spark, f"{shared_dir(spark)}/warehouse-run-{uuid.uuid4().hex}")
-    load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR)
-    return table_row_counts(Warehouse(store))
+    """Run the whole load and report every table's size.  A run on the same inputs resumes one that stopped."""
+    store = TableStore(spark, f"{shared_dir(spark)}/load-{_fingerprint(spark, source_dir)}")
+    return load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR)
+
+
+def load_checked_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole load, keeping rows that break a declared rule in quarantine; report rows and rejections.
+
+    Extracts may omit columns that have a default.
+    """
+    store = TableStore(spark, f"{shared_dir(spark)}/checked-load-{_fingerprint(spark, source_dir)}")
+    checks = RowChecks(store)
+    read = lambda name: read_with_defaults(spark, source_dir, name)
+    load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR, read, checks)
+    wh = Warehouse(store)
+    sources = {
+        "dim_date": [],
+        "dim_line": [checks.rejected("line_feed")],
+        "dim_station": [checks.rejected("station_feed")],
+        "dim_weather": [checks.rejected("weather_file"), checks.rejected("weather_payloads")],
+        "dim_incident": [checks.rejected("incident_log")],
+        "fact_trip": [wh.quarantine],
+    }
+    rows = None
+    for name, rejected in sources.items():
+        kinds = [wh.table(name).select(F.lit(0).alias("_rejected"))] + [r.select(F.lit(1).alias("_rejected")) for r in rejected]
+        for kind in kinds:
+            part = kind.select(F.lit(name).alias("table_name"), "_rejected")
+            rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("table_name").agg(
+        F.count_if(F.col("_rejected") == 0).alias("row_count"), F.count_if(F.col("_rejected") == 1).alias("rejected_rows")
+    )
+    names = spark.createDataFrame([(name,) for name in sources], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0)
+
+
+def reload_quarantined_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load with the first line and station batches, then the later ones, and tell which quarantined trips they let in."""
+    store = TableStore(spark, f"{shared_dir(spark)}/reload-{uuid.uuid4().hex}")
+    feeds = {name: read_source(spark, source_dir, name) for name in ("line_feed", "station_feed")}
+    first = {name: feed.join(feed.agg(F.min("batch_id").alias("batch_id")), "batch_id", "left_semi") for name, feed in feeds.items()}
+    read = lambda name: first[name].select(*feeds[name].columns) if name in first else read_source(spark, source_dir, name)
+    load_warehouse(spark, source_dir, store, DEFAULT_LOAD_TS, DEFAULT_CALENDAR, read)
+    waiting = store.write("first_quarantine", Warehouse(store).quarantine)
+    apply_batches(store, feeds["line_feed"], feeds["station_feed"])
+    retry_quarantined(store, DEFAULT_LOAD_TS)
+    loaded = Warehouse(store).fact().select("trip_id", F.lit(True).alias("loaded"))
+    reasons = ["missing_line", "missing_start_station", "missing_end_station", "missing_date"]
+    return waiting.join(loaded, "trip_id", "left").select(
+        "trip_id", *[F.array_contains(F.split("reason", ","), r).alias(r) for r in reasons], F.coalesce("loaded", F.lit(False)).alias("loaded")
+    )
 
 
 def load_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,18 +428,6 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-MAX_LENGTHS = {
-    "line_id": 10,
-    "line_name": 20,
-    "station_id": 10,
-    "station_name": 100,
-    "location_category": 30,
-    "weather_condition": 30,
-    "incident_id": 20,
-    "incident_type": 50,
-}
-
-
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared rules checked on the dimensions and on the fact before quarantine."""
     from starmart.operators.keys import assign_keys
@@ -511,9 +563,30 @@ incidents_by_line = _report(reports.incidents_by_line)
 incidents_by_severity = _report(reports.incidents_by_severity)
 incidents_by_type = _report(reports.incidents_by_type)
 incidents_by_time = _report(reports.incidents_by_time)
+punctuality_by_station_version = _report(reports.punctuality_by_station_version)
+incident_recovery_time = _report(reports.incident_recovery_time)
 line_propensity_check = _report(reports.line_propensity_check)
 station_hub_effect = _report(reports.station_hub_effect)
 
+
+def reconcile_trip_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of receipt: delivered trip rows that were loaded, quarantined, invalid or superseded."""
+    return deliveries.reconcile_deliveries(read_source(spark, source_dir, "trip_feed"), warehouse(spark, source_dir).fact())
+
+
+def late_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures of seven reports without and with the deliveries received over 24 hours after a trip's first one."""
+    store = TableStore(spark, f"{shared_dir(spark)}/corrections-{uuid.uuid4().hex}")
+    feed = read_source(spark, source_dir, "trip_feed")
+    return deliveries.correction_impact(warehouse(spark, source_dir), feed, store, DEFAULT_LOAD_TS)
+
+
+def publish_trip_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star schema as SQL views and return the rows of the wide one."""
+    views.publish_views(warehouse(spark, source_dir))
+    return spark.sql(f"SELECT * FROM {views.TRIP_VIEW}")
+
+
 STATION_AS_OF_MOMENT = datetime(2024, 6, 1, 0, 0, 0)
 
 

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.timeparts import parse_timestamp, process_hours
-from starmart.plans.fact import FACT_COLUMNS, FACT_TABLE, PARTITION_COLUMN, ensure_lifecycle_columns, read_fact
+from starmart.plans.fact import (
+    FACT_COLUMNS,
+    FACT_TABLE,
+    PARTITION_COLUMN,
+    append_new_trips,
+    ensure_lifecycle_columns,
+    read_fact,
+    upgrade_fact,
+)
 from starmart.sources.store import TableStore
 
 
@@ -90,6 +98,14 @@ def apply_completions(store: TableStore, feed: DataFrame, load_ts: datetime) ->
     return months
 
 
+def upgrade_and_load(store: TableStore, resolved: DataFrame, feed: DataFrame, load_ts: datetime) -> DataFrame:
+    """Bring a stored fact up to the current layout, then load new trips and completions into all its months."""
+    upgrade_fact(store, load_ts)
+    append_new_trips(store, resolved, load_ts)
+    apply_completions(store, feed, load_ts)
+    return read_fact(store)
+
+
 def verify_completions(fact: DataFrame) -> DataFrame:
     """Recompute process hours on every completed row: CORRECT or MISMATCH (NULL is a mismatch)."""
     expected = process_hours(F.col("accm_txn_create_time"), F.col("accm_txn_complete_time"))

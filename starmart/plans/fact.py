@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.timeparts import month_key
+from starmart.operators.conform import conform
 from starmart.operators.keys import assign_keys, max_key
 from starmart.operators.lookup import lookup_key
 from starmart.plans.schemas import FACT_SCHEMA
+from starmart.plans.trips import PREPARED_COLUMNS
 from starmart.sources.store import TableStore
 
 PARTITION_COLUMN = "departure_month"
@@ -132,13 +134,9 @@ def fact_rows(resolved: DataFrame, load_ts: datetime, keep_incomplete: bool = Fa
 
 
 def quarantine_rows(resolved: DataFrame, load_ts: datetime) -> DataFrame:
-    """Resolved trips lacking a required key, with their ids, codes and reasons."""
+    """Resolved trips lacking a required key, as prepared and with the reasons, so that they can be tried again."""
     return resolved.select(
-        "trip_id",
-        "line_id",
-        "start_station_id",
-        "end_station_id",
-        "date_key",
+        *PREPARED_COLUMNS,
         quarantine_reason().alias("reason"),
         F.lit(load_ts).cast("timestamp_ntz").alias("quarantined_at"),
     ).filter(F.col("reason").isNotNull())
@@ -197,3 +195,26 @@ def append_new_trips(store: TableStore, resolved: DataFrame, load_ts: datetime)
     keyed = assign_keys(rows, "trip_id", "trip_key", start, ordered=True)
     out = keyed.select(*FACT_COLUMNS, month_key(F.col("scheduled_departure")).alias(PARTITION_COLUMN))
     store.write_partitions(FACT_TABLE, out, PARTITION_COLUMN)
+
+
+def upgrade_fact(store: TableStore, load_ts: datetime) -> list[str]:
+    """Bring months stored with other columns or types to the current ones; returns these months.
+
+    Columns that a month lacks become NULL, missing create times ``load_ts``.  Other values and keys stay.  Only the
+    months' file footers are read to find the old ones, so a second upgrade changes nothing.
+    """
+    store.recover(FACT_TABLE, PARTITION_COLUMN)
+    current = T.StructType([f for f in FACT_SCHEMA.fields if f.name != PARTITION_COLUMN])
+    wanted = {(f.name, f.dataType) for f in current.fields}
+    months, upgraded = [], None
+    for month, folder in store.partition_folders(FACT_TABLE).items():
+        rows = store.spark.read.parquet(folder)
+        if not month.isdigit() or {(f.name, f.dataType) for f in rows.schema.fields} == wanted:
+            continue
+        created = F.coalesce("accm_txn_create_time", F.lit(load_ts).cast("timestamp_ntz"))
+        rows = conform(rows, current).withColumns({"accm_txn_create_time": created, PARTITION_COLUMN: F.lit(int(month))})
+        upgraded = rows if upgraded is None else upgraded.unionByName(rows)
+        months.append(month)
+    if upgraded is not None:
+        store.write_partitions(FACT_TABLE, upgraded, PARTITION_COLUMN, replace=True)
+    return months

@@ -157,6 +157,71 @@ def station_performance(wh: Warehouse) -> DataFrame:
     return _measured(roles, ["station_id", "role"])
 
 
+def punctuality_by_station_version(wh: Warehouse) -> DataFrame:
+    """Punctuality of each version of a station, by the trips that started there while it was valid.
+
+    A station's versions travel as one list, from which each trip picks the one valid at its departure; no trip is
+    paired with several versions.  Versions without trips have 0 trips and no rates.
+    """
+    versions = wh.dim_station
+    spans = versions.groupBy("station_id").agg(
+        F.collect_list(F.struct("effective_start_date", "effective_end_date", "station_key")).alias("_versions")
+    )
+    of_key = versions.select("station_id", "station_key").join(spans, "station_id")
+    trips = wh.fact().select("start_station_key", "scheduled_departure", "delay_minutes", "is_delayed", "is_cancelled")
+    t = lookup_key(trips, of_key, [("start_station_key", "station_key")], "_versions", "_versions")
+    departure = F.col("scheduled_departure")
+    valid = F.filter(
+        "_versions",
+        lambda v: (v["effective_start_date"] <= departure) & (v["effective_end_date"].isNull() | (v["effective_end_date"] > departure)),
+    )
+    counts = t.groupBy(F.get(valid, F.lit(0))["station_key"].alias("station_key")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if("is_delayed").alias("delayed_count"),
+        F.count_if("is_cancelled").alias("cancelled_count"),
+        F.avg("delay_minutes").cast("double").alias("avg_delay"),
+    )
+    out = versions.join(counts, "station_key", "left").na.fill(0, ["trip_count", "delayed_count", "cancelled_count"])
+    return out.select(
+        "station_id", "effective_start_date", "station_name", "location_category", "trip_count", "delayed_count",
+        F.try_divide("delayed_count", "trip_count").cast("double").alias("delay_rate"), "cancelled_count", "avg_delay",
+    )
+
+
+def incident_recovery_time(wh: Warehouse) -> DataFrame:
+    """Hours from each incident until its line's hourly delay rate is back at the line's usual rate.
+
+    The search runs once over each line's hours, latest first, and remembers the next hour at the usual rate;
+    incidents then look up their own hour, however many of them overlap.
+    """
+    number = lambda date, hour: (F.datediff(date, F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + hour).alias("_hour")
+    hourly = wh.fact().groupBy("line_key", hour_bucket("scheduled_departure").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_trips"), F.count_if("is_delayed").alias("_delayed")
+    )
+    usual = hourly.groupBy("line_key").agg(F.sum("_trips").alias("_all_trips"), F.sum("_delayed").alias("_all_delayed"))
+    # Shares are compared as products of whole numbers, so that equal ones are equal.
+    calm = hourly.join(usual, "line_key").where("_delayed * _all_trips <= _all_delayed * _trips")
+    incidents = wh.dim_incident.where(F.col("line_key").isNotNull()).select(
+        "incident_id", "line_key", number(F.col("incident_date"), F.col("incident_hour"))
+    )
+    starts = incidents.where(F.col("_hour").isNotNull()).select("line_key", "_hour").distinct()
+    hours = calm.select("line_key", number(F.to_date("hour"), F.hour("hour")), "hour").unionByName(
+        starts.withColumn("hour", F.lit(None).cast("timestamp_ntz"))
+    )
+    later = Window.partitionBy("line_key").orderBy(F.desc("_hour")).rangeBetween(Window.unboundedPreceding, -1)
+    ahead = hours.withColumn("recovered_hour", F.min("hour").over(later)).where(F.col("hour").isNull()).drop("hour")
+    found = incidents.join(ahead, ["line_key", "_hour"], "left").join(usual, "line_key", "left")
+    found = found.join(wh.dim_line.select("line_key", "line_id"), "line_key")
+    recovered = F.col("recovered_hour")
+    return found.select(
+        "incident_id",
+        "line_id",
+        F.try_divide("_all_delayed", "_all_trips").cast("double").alias("usual_rate"),
+        "recovered_hour",
+        (number(F.to_date(recovered), F.hour(recovered)) - F.col("_hour")).cast("int").alias("recovery_hours"),
+    )
+
+
 def _severity_rank() -> F.Column:
     c = F.col("severity_category")
     return F.when(c == "High", 3).when(c == "Medium", 2).when(c == "Low", 1)

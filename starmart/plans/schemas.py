@@ -51,3 +51,24 @@ FACT_SCHEMA = _schema(
     ("trip_duration_cat", _S), ("performance_score", _I), ("accm_txn_create_time", _TS),
     ("accm_txn_complete_time", _TS), ("txn_process_time_hours", _I), *_AUDIT, ("departure_month", _I),
 )
+
+_PREPARED = (
+    ("trip_id", _L), ("line_id", _S), ("start_station_id", _S), ("end_station_id", _S), ("scheduled_departure", _TS),
+    ("date_key", _I), ("departure_hour", _TS), ("delay_minutes", _I), ("is_delayed", _B), ("is_cancelled", _B),
+    ("is_peak_hour", _B), ("delay_category", _S), ("time_of_day", _S), ("performance_score", _I),
+)
+
+#: Prepared trips that lack a required key, with the reasons.
+QUARANTINE_SCHEMA = _schema(*_PREPARED, ("reason", _S), ("quarantined_at", _TS))
+
+#: Greatest number of characters of text columns.
+MAX_LENGTHS = {
+    "line_id": 10,
+    "line_name": 20,
+    "station_id": 10,
+    "station_name": 100,
+    "location_category": 30,
+    "weather_condition": 30,
+    "incident_id": 20,
+    "incident_type": 50,
+}

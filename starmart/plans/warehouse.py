@@ -9,6 +9,7 @@ skipped.  Running the load again on the same inputs therefore leaves every table
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
 from starmart.plans.calendar import build_calendar
-from starmart.plans.schemas import FACT_SCHEMA, WAREHOUSE_SCHEMAS
-from starmart.plans.fact import FACT_TABLE, append_new_trips, quarantine_rows, read_fact, resolve_trips
-from starmart.plans.trips import prepare_trips
+from starmart.plans.checks import NoChecks, RowChecks
+from starmart.plans.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, WAREHOUSE_SCHEMAS
+from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN, append_new_trips, quarantine_rows, read_fact, resolve_trips
+from starmart.plans.trips import PREPARED_COLUMNS, prepare_trips
 from starmart.sources.payloads import flatten_payloads
 from starmart.sources.raw import read_source
 from starmart.sources.staging import stage_sources
@@ -28,6 +30,8 @@ from starmart.sources.store import TableStore
 DEFAULT_LOAD_TS = datetime(2024, 1, 15, 12, 30, 0)
 DEFAULT_CALENDAR = (date(2024, 1, 1), date(2024, 12, 31))
 
+QUARANTINE = "fact_trip_quarantine"
+
 WAREHOUSE_TABLES = ["dim_date", "dim_line", "dim_station", "dim_weather", "dim_incident", "fact_trip"]
 
 
@@ -40,6 +44,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name == FACT_TABLE:
             return self.fact()
+        if name == QUARANTINE:
+            stored = self.store.read(QUARANTINE)
+            loaded = self.fact().select("trip_id").join(stored.select("trip_id"), "trip_id", "left_semi")
+            return stored.join(loaded, "trip_id", "left_anti")
         df = self.store.read(name)
         if df is None:
             raise LookupError(f"warehouse table {name} has not been loaded")
@@ -72,10 +80,34 @@ class Warehouse:
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.table("fact_trip_quarantine")
+        """Trips kept out of the fact for lacking a required key.
+
+        The fact alone decides: a trip that has reached it is no longer in quarantine, even if a job stopped
+        before it could take the trip out of the stored table.
+        """
+        return self.table(QUARANTINE)
+
 
+def apply_batches(store: TableStore, line_feed: DataFrame, station_feed: DataFrame) -> None:
+    """Apply the batches of both feeds that the line and station dimensions have not taken yet."""
+    _apply_batches(store, "dim_line", line_feed, dims.reduce_line_batch, dims.upsert_lines)
+    _apply_batches(store, "dim_station", station_feed, dims.reduce_station_batch, dims.upsert_stations)
 
-def _apply_batches(spark: SparkSession, store: TableStore, dim: str, feed: DataFrame, reduce, upsert) -> None:
+
+def retry_quarantined(store: TableStore, load_ts: datetime) -> None:
+    """Try the quarantined trips again with the dimensions as they are now.
+
+    Trips that find all keys join the fact, which takes them out of quarantine; the stored quarantine follows.
+    """
+    wh = Warehouse(store)
+    waiting = wh.quarantine.select(*PREPARED_COLUMNS, "quarantined_at")
+    resolved = store.write("_trips_retried", resolve_trips(waiting, wh.dim_line, wh.dim_station, wh.dim_date, wh.dim_weather))
+    append_new_trips(store, resolved, load_ts)
+    since = resolved.select("trip_id", "quarantined_at")
+    store.write(QUARANTINE, quarantine_rows(resolved, load_ts).drop("quarantined_at").join(since, "trip_id"))
+
+
+def _apply_batches(store: TableStore, dim: str, feed: DataFrame, reduce, upsert) -> None:
     """Apply a feed's batches in ascending order, each once, writing the state after each.
 
     Every version written records the batch it applied as a tag, so a rerun or restart skips the
@@ -97,31 +129,33 @@ def load_warehouse(
     store: TableStore,
     load_ts: datetime = DEFAULT_LOAD_TS,
     calendar_range: tuple[date, date] = DEFAULT_CALENDAR,
+    read: Callable[[str], DataFrame] | None = None,
+    checks: RowChecks | NoChecks = NoChecks(),
 ) -> DataFrame:
     """Run the whole load from the raw extracts in ``source_dir`` into ``store``.
 
-    Returns one row per warehouse table with its row count after the load.
+    ``read`` gives an extract by name, for extracts in another form than Parquet.  ``checks`` decides which incoming
+    rows the dimensions take.  Returns one row per warehouse table with its row count after the load.
     """
+    read = read or (lambda name: read_source(spark, source_dir, name))
     create_tables(spark, store)
-    stage_sources(spark, source_dir, store)
+    store.recover(FACT_TABLE, PARTITION_COLUMN)
+    stage_sources(spark, source_dir, store, read=read)
 
     def staged(name: str) -> DataFrame:
         return store.read(f"stg_{name}")
 
-    holidays = read_source(spark, source_dir, "holiday_dates")
+    holidays = read("holiday_dates")
     calendar = build_calendar(spark, calendar_range[0], calendar_range[1], holidays)
     store.write("dim_date", dims.calendar_dimension(calendar, load_ts))
 
-    _apply_batches(spark, store, "dim_line", staged("line_feed"), dims.reduce_line_batch, dims.upsert_lines)
-    _apply_batches(
-        spark, store, "dim_station", staged("station_feed"), dims.reduce_station_batch, dims.upsert_stations
-    )
+    apply_batches(store, checks.lines(staged("line_feed")), checks.stations(staged("station_feed")))
 
-    api_rows = flatten_payloads(read_source(spark, source_dir, "weather_payloads"))
-    merged = dims.merge_weather(staged("weather_file"), api_rows)
+    api_rows = flatten_payloads(read("weather_payloads"))
+    merged = dims.merge_weather(checks.file_weather(staged("weather_file")), checks.api_weather(api_rows))
     store.write("dim_weather", dims.weather_dimension(merged, load_ts))
 
-    incidents = dims.prepare_incidents(staged("incident_log"), store.read("dim_line"))
+    incidents = dims.prepare_incidents(checks.incidents(staged("incident_log"), store.read("dim_line")), store.read("dim_line"))
     store.write("dim_incident", dims.upsert_incidents(store.read("dim_incident"), incidents, load_ts))
 
     wh = Warehouse(store)
@@ -129,21 +163,22 @@ def load_warehouse(
         "_trips_resolved",
         resolve_trips(prepare_trips(staged("trip_feed")), wh.dim_line, wh.dim_station, wh.dim_date, wh.dim_weather),
     )
-    store.write("fact_trip_quarantine", quarantine_rows(resolved, load_ts))
+    store.write(QUARANTINE, quarantine_rows(resolved, load_ts))
     append_new_trips(store, resolved, load_ts)
     return table_row_counts(wh)
 
 
 def create_tables(spark: SparkSession, store: TableStore) -> None:
-    """Create each dimension table, empty and with its declared schema, where it is absent."""
-    for name, schema in WAREHOUSE_SCHEMAS.items():
+    """Create the dimensions, the fact and its quarantine, empty and with their declared schemas, where absent."""
+    store.create_partitions(FACT_TABLE, FACT_SCHEMA, PARTITION_COLUMN)
+    for name, schema in {**WAREHOUSE_SCHEMAS, QUARANTINE: QUARANTINE_SCHEMA}.items():
         if not store.has(name):
             store.write(name, spark.createDataFrame([], schema))
 
 
 def register_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> list[str]:
     """Register every warehouse table as a temporary view, so it can be queried with SQL."""
-    names = WAREHOUSE_TABLES + ["fact_trip_quarantine"]
+    names = WAREHOUSE_TABLES + [QUARANTINE]
     for name in names:
         wh.table(name).createOrReplaceTempView(prefix + name)
     return [prefix + n for n in names]
@@ -151,7 +186,7 @@ def register_views(spark: SparkSession, wh: Warehouse, prefix: str = "") -> list
 
 def table_row_counts(wh: Warehouse) -> DataFrame:
     """One row per warehouse table with its current row count."""
-    names = WAREHOUSE_TABLES + ["fact_trip_quarantine"]
+    names = WAREHOUSE_TABLES + [QUARANTINE]
     frames = [
         wh.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in names

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starmart.operators.conform import conform
+
 _S = T.StringType()
 _TS = T.TimestampNTZType()
 
@@ -112,6 +114,14 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Values of columns that an extract omits; other omitted columns are NULL.
+SOURCE_DEFAULTS = {
+    "trip_feed": {"delay_minutes": "0", "is_delayed": "False", "is_cancelled": "False", "is_peak_hour": "False"},
+    "line_feed": {"is_ring_line": "False"},
+    "station_feed": {"is_major_hub": "False"},
+}
+
+
 def source_path(source_dir: str, name: str) -> str:
     """Location of one extract inside a source folder (one Parquet dataset per table)."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -122,6 +132,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
+def read_with_defaults(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one raw extract that may omit columns, which take their declared defaults."""
+    return conform(spark.read.parquet(source_path(source_dir, name)), SOURCE_SCHEMAS[name], SOURCE_DEFAULTS.get(name))
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
     """Read a headed, comma-separated UTF-8 extract with a declared schema.
 

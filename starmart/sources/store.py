@@ -103,6 +103,19 @@ class TableStore:
         df.write.mode("overwrite").parquet(self._next(name))
         self._put_in_place(name, column, replaced or [])
 
+    def create_partitions(self, name: str, schema: StructType, column: str) -> None:
+        """Create an empty table partitioned by ``column``, unless it exists."""
+        if not self.partition_folders(name):
+            rows = self.spark.createDataFrame([], schema).drop(column)
+            rows.write.mode("overwrite").parquet(f"{self.folder(name)}/{column}=__HIVE_DEFAULT_PARTITION__")
+
+    def partition_folders(self, name: str) -> dict[str, str]:
+        """Folder of each partition of a table by the partition's value."""
+        folder = self._Path(self.folder(name))
+        parts = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        names = [(p.getPath().getName(), p.getPath().toString()) for p in parts if p.isDirectory()]
+        return {n.split("=", 1)[1]: path for n, path in names if "=" in n}
+
     def _next(self, name: str) -> str:
         return self.folder(f"_next_{name}")
 
@@ -128,8 +141,7 @@ class TableStore:
 
         With a ``schema``, columns that older files lack are NULL.
         """
-        folder = self._Path(self.folder(name))
-        if not self._fs.exists(folder) or not any(s.isDirectory() for s in self._fs.listStatus(folder)):
+        if not self.partition_folders(name):
             return None
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(self.folder(name))

@@ -5,7 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from starmart import jobs
-from starmart.sources.raw import SOURCE_SCHEMAS
+from starmart.plans.checks import RowChecks
+from starmart.plans.warehouse import Warehouse, apply_batches, load_warehouse, retry_quarantined
+from starmart.session import shared_dir
+from starmart.sources.raw import SOURCE_SCHEMAS, read_source
+from starmart.sources.store import TableStore
 
 # All rows below are made up for the test.
 LINES = [
@@ -143,3 +147,105 @@ def test_completions(spark, source):
     assert rows[5].accm_txn_complete_time is None and rows[4].accm_txn_complete_time is None
     assert {r.txn_id: r.notices for r in jobs.unmatched_completions(spark, source).collect()} == {99: 1}
     assert {r.status for r in jobs.verify_trip_completions(spark, source).collect()} == {"CORRECT"}
+
+
+def test_station_versions(spark, source):
+    rows = {(r.station_id, r.effective_start_date): r for r in jobs.punctuality_by_station_version(spark, source).collect()}
+    assert len(rows) == 5
+    first, second = datetime(2024, 1, 1, 2, 2), datetime(2024, 5, 1, 2, 3)
+    assert {k: r.trip_count for k, r in rows.items()} == {
+        ("A", first): 2, ("B", first): 0, ("B", second): 0, ("C", first): 1, ("D", second): 1
+    }
+    a = rows["A", first]
+    assert (a.delayed_count, a.delay_rate, a.cancelled_count, a.avg_delay) == (1, 0.5, 0, 4.5)
+    assert rows["B", first].delay_rate is None and rows["B", first].avg_delay is None
+
+
+def test_recovery(spark, source):
+    rows = {r.incident_id: tuple(r)[1:] for r in jobs.incident_recovery_time(spark, source).collect()}
+    # L1 has delayed trips in the hours 7 and 18 of 10 June and one on time at 23 on 11 June.
+    calm = datetime(2024, 6, 11, 23)
+    assert rows == {"I1": ("L1", 2 / 3, calm, 41), "I2": ("L1", 2 / 3, calm, 30)}
+
+
+def test_every_delivery_has_one_outcome(spark, source):
+    rows = {r.received_date: tuple(r)[1:] for r in jobs.reconcile_trip_deliveries(spark, source).collect()}
+    # delivered, loaded, quarantined, invalid, superseded
+    assert rows == {
+        date(2024, 3, 31): (1, 1, 0, 0, 0),
+        date(2024, 5, 31): (1, 0, 0, 1, 0),
+        date(2024, 6, 10): (4, 1, 1, 0, 2),
+        date(2024, 6, 11): (3, 1, 1, 1, 0),
+        date(2024, 6, 12): (1, 1, 0, 0, 0),
+    }
+
+
+def test_late_corrections(spark, source):
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.late_correction_impact(spark, source).collect()}
+    # Trip 1 had 3 minutes of delay before its correction two days later.  Trip 2 became invalid within a day.
+    assert rows["peak_comparison", "true", None, "avg_delay"] == (24.0, 28.5, 4.5)
+    assert rows["line_punctuality", "L1", None, "max_delay"] == (45.0, 45.0, 0.0)
+    assert rows["monthly_trend", "2024", "6", "trip_count"] == (3.0, 3.0, 0.0)
+    assert rows["station_performance", "A", "start", "avg_delay"] == (0.0, 4.5, 4.5)
+    assert rows["status_share", "Cancelled", None, "share_pct"] == (25.0, 25.0, 0.0)
+    assert {k[0] for k in rows} == {
+        "line_punctuality", "station_performance", "weather_impact", "incident_impact", "peak_comparison", "monthly_trend", "status_share"
+    }
+
+
+def test_published_views_are_replaced(spark, source):
+    for _ in range(2):
+        rows = {r.trip_id: r for r in jobs.publish_trip_view(spark, source).collect()}
+    assert set(rows) == {1, 4, 5, 6}
+    assert rows[1].holiday_name == "Made-up Day" and rows[1].end_location == "airport" and rows[1].line_name == "Line 1 new"
+    assert spark.sql("SELECT count(*) FROM prepared_trips WHERE trip_id = 3").first()[0] == 1
+
+
+def test_checked_load_quarantines_rows_with_their_rules(spark, source):
+    for _ in range(2):  # a rerun changes nothing
+        rows = {r.table_name: (r.row_count, r.rejected_rows) for r in jobs.load_checked_warehouse(spark, source).collect()}
+        # The rename of L1 has no propensity, so its older row of the same batch counts.  One hour has no temperature.
+        # The report of I3 breaks two rules.
+        assert rows == {
+            "dim_date": (366, 0), "dim_line": (2, 1), "dim_station": (5, 0), "dim_weather": (3, 1), "dim_incident": (2, 1), "fact_trip": (4, 2)
+        }
+    checked = TableStore(spark, f"{shared_dir(spark)}/checked-load-{jobs._fingerprint(spark, source)}")
+    assert RowChecks(checked).rejected("incident_log").first().broken_rules == ["delay_impact_factor not_null", "line_key not_null"]
+    assert {r.line_id: r.line_name for r in checked.read("dim_line").collect()}["L1"] == "Line 1 older"
+
+
+def test_checked_load_without_trips_and_with_omitted_columns(spark, source, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "trip_feed":
+            rows = rows.limit(0)
+        rows.drop("is_ring_line", "is_major_hub").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = {r.table_name: (r.row_count, r.rejected_rows) for r in jobs.load_checked_warehouse(spark, str(tmp_path)).collect()}
+    assert rows["dim_line"] == (2, 1) and rows["fact_trip"] == (0, 0)
+
+
+def test_quarantined_trips_load_once_their_station_is_known(spark, source):
+    rows = {r.trip_id: tuple(r)[1:] for r in jobs.reload_quarantined_trips(spark, source).collect()}
+    # Station D comes with the second batch; trips 3 and 7 name an unknown line and no start station.
+    assert rows == {
+        3: (True, False, False, False, False), 5: (False, True, False, False, True), 7: (False, True, False, False, False)
+    }
+
+
+def test_retry_survives_a_stop_between_its_writes(spark, source, scratch):
+    store = TableStore(spark, scratch)
+    first = lambda name: (lambda r: r.where("batch_id = 1") if "batch_id" in r.columns else r)(read_source(spark, source, name))
+    load_warehouse(spark, source, store, read=first)
+    keys = {r.trip_id: r.trip_key for r in Warehouse(store).fact().collect()}
+    apply_batches(store, read_source(spark, source, "line_feed"), read_source(spark, source, "station_feed"))
+    write = store.write
+    store.write = lambda name, *args, **more: 1 / 0 if name == "fact_trip_quarantine" else write(name, *args, **more)
+    with pytest.raises(ZeroDivisionError):
+        retry_quarantined(store, datetime(2024, 1, 15, 12, 30))
+    store.write = write
+    for _ in range(2):
+        wh = Warehouse(store)
+        fact = {r.trip_id: r.trip_key for r in wh.fact().collect()}
+        assert set(fact) == {1, 4, 5, 6} and keys.items() <= fact.items()
+        assert {r.trip_id for r in wh.quarantine.collect()} == {3, 7}
+        retry_quarantined(store, datetime(2024, 1, 15, 12, 30))
