@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from starmart.llm.text_arrays import bytes_and_offsets, row_groups, text_column
 
 _MAGIC = b"TOKLEVEL"
 _BLOCK = 64  # bytes of bitmap for each entry of the directory
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000  # parts of texts before a worker begins to forget the older ones
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.int64)
 
 
@@ -94,13 +95,19 @@ class _Encoded(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._tokenizer, self._pretokens = Tokenizer.from_str(vocabulary), PreTokenizer(vocabulary).pretokens
+        self._tokenizer, pretokenizer = Tokenizer.from_str(vocabulary), PreTokenizer(vocabulary)
+        self.parts, self._pretokens = pretokenizer.parts, pretokenizer.pretokens
+        self._older: dict[str, bytes] = {}
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Add the parts of ``texts`` that are missing."""
+        """Add the parts of ``texts`` that are missing; those not met for long are forgotten."""
         if len(self) > _REMEMBERED:
+            self._older = dict(self)
             self.clear()
-        new = [(part, self._pretokens(part) if part else []) for part in set().union(*texts).difference(self)]
+        missing = set().union(*texts).difference(self)
+        again = missing.intersection(self._older)
+        self.update((part, self._older[part]) for part in again)
+        new = [(part, self._pretokens(part) if part else []) for part in missing - again]
         pieces = {p for _, own in new for p in own}.difference(self)
         # Words with a blank before them stay apart in a text, so all of them are encoded as one.
         words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
@@ -115,6 +122,12 @@ class _Encoded(dict):
         self.update((part, b"".join(map(self.__getitem__, own))) for part, own in new if len(own) != 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _Encoded:
+    """The encoder of a worker process, which keeps what it has learned for later tasks."""
+    return _Encoded(vocabulary)
+
+
 def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, image_tokens: int = 1 << 18) -> None:
     """Encode every text, append ``end_id`` and write images of about ``image_tokens`` in doc_id order.
 
@@ -125,7 +138,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, i
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, known = PreTokenizer(shared.value).parts, _Encoded(shared.value)
+        known = _encoder(shared.value)
         doc_ids, bodies, held, written, part = [], [], 0, 0, 0
         end = np.uint32(end_id).tobytes()
 
@@ -143,7 +156,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 2, i
             part = batch.column("part")[0].as_py()
             texts, ids = text_column(batch.column("text")), batch.column("doc_id").to_pylist()
             for first, last in row_groups(bytes_and_offsets(texts)[1]):
-                split = [parts(t) for t in texts[first:last].to_pylist()]
+                split = [known.parts(t) for t in texts[first:last].to_pylist()]
                 known.learn(split)
                 for doc_id, own in zip(ids[first:last], split):
                     doc_ids.append(_NO_ID if doc_id is None else doc_id)
