@@ -25,7 +25,7 @@ from starmart.llm.tables import numbered, stored
 from starmart.llm.text_arrays import text_column
 
 #: Bytes of text in a block; a passage without any punctuation or line end is never cut.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Ids on each side of a tile, and tiles on each side of the corner that may be counted by direct address.
 TILE = 512
 CORNER = 64
@@ -37,7 +37,7 @@ _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 _IN_WORD = ~_ENDS_PIECE
 _IN_WORD[[9, 32]] = False
 
-_BLOCKS = "block long, codes binary, n array<long>"
+_BLOCKS = "block long, size long, codes binary, n array<long>"
 
 
 def _blocks_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -75,7 +75,7 @@ def coded_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     width = TILE * CORNER
     corner = (left < width) & (right < width)
     tile = np.where(corner, left // TILE * CORNER + right // TILE, 0)
-    filled = np.bincount(tile[corner], minlength=CORNER * CORNER) * 4 >= TILE * TILE
+    filled = np.bincount(tile[corner], minlength=CORNER * CORNER) * 2 >= TILE * TILE
     dense = corner & filled[tile]
     number = np.cumsum(filled) - 1
     cells = (number[tile[dense]] * TILE + left[dense] % TILE) * TILE + right[dense] % TILE
@@ -98,6 +98,15 @@ def coded_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     )
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes as compressed bytes, the lowest byte of all codes first: most codes are small."""
+    return pa.compress(np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _unpacked(raw: bytes, count: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(pa.decompress(raw, 4 * count, "zstd"), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
@@ -113,8 +122,8 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
                 for data in _blocks_of(texts.filter(pc.equal(langs, lang))):
                     codes, words = coded_words(data)
                     counts = np.bincount(codes[codes >= 0], minlength=len(words))
-                    row = [[block], [codes.astype("<i4").tobytes()], _one_list(counts), [lang.as_py()], _one_list(words.cast(pa.string()))]
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in row], ["block", "codes", "n", "lang", "words"])
+                    row = [[block], [len(codes)], [_packed(codes)], _one_list(counts), [lang.as_py()], _one_list(words.cast(pa.string()))]
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in row], ["block", "size", "codes", "n", "lang", "words"])
                     block += 1
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
@@ -128,9 +137,9 @@ def _paired(blocks: DataFrame, ids: DataFrame, with_codes: bool) -> DataFrame:
     """
 
     def paired(block: pa.Table, found: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("block", "codes", "n", "lefts", "rights")}
+        out = {name: [] for name in ("block", "size", "codes", "n", "lefts", "rights")}
         for row in block.to_pylist():
-            codes = np.frombuffer(row["codes"], "<i4")
+            codes = _unpacked(row["codes"], row["size"])
             id_of = np.full(codes.max(initial=-1) + 2, -1)  # the last one is for code -1
             id_of[found["code"].to_numpy()] = found["id"].to_numpy()
             symbols = id_of[codes]
@@ -139,12 +148,12 @@ def _paired(blocks: DataFrame, ids: DataFrame, with_codes: bool) -> DataFrame:
                 pairs = np.full(len(symbols), -1, "<i4")
                 pairs[both], lefts, rights, n = coded_pairs(symbols[both], symbols[both + 1])
                 pairs = pairs if with_codes else pairs[:0]
-                for name, value in zip(out, (row["block"], pairs.tobytes(), n, lefts, rights)):
+                for name, value in zip(out, (row["block"], len(pairs), _packed(pairs), n, lefts, rights)):
                     out[name].append(value)
         longs = pa.list_(pa.int64())
-        return pa.table(out, pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("n", longs), ("lefts", longs), ("rights", longs)]))
+        return pa.table(out, pa.schema([("block", pa.int64()), ("size", pa.int64()), ("codes", pa.binary()), ("n", longs), ("lefts", longs), ("rights", longs)]))
 
-    groups = blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("block"))
+    groups = blocks.select("block", "size", "codes").groupBy("block").cogroup(ids.groupBy("block"))
     return groups.applyInArrow(paired, f"{_BLOCKS}, lefts array<long>, rights array<long>")
 
 
