@@ -50,7 +50,7 @@ def test_restart_after_partial_run_reaches_same_state(spark, loaded, scratch):
     partial = TableStore(spark, scratch)
     stage_sources(spark, source, partial)
     feed = partial.read("stg_line_feed")
-    _apply_batches(spark, partial, "dim_line", feed.filter(F.col("batch_id") == 1), dims.reduce_line_batch, dims.upsert_lines)
+    _apply_batches(partial, "dim_line", feed.filter(F.col("batch_id") == 1), dims.reduce_line_batch, dims.upsert_lines)
     load_warehouse(spark, source, partial, LOAD_TS)
     assert _snapshot(Warehouse(partial)) == _snapshot(Warehouse(store))
 
