@@ -102,15 +102,13 @@ def dedup_lines(docs: DataFrame, least: int = 10, batches: int = 3) -> DataFrame
         .groupBy(F.col("owner").alias("_owner"), F.col("row").alias("_row"))
         .agg(F.collect_set("line").alias("gone"))
     )
-    parts = F.split("text", "\n")
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("gone", i)), "\n")
-    )
-    return texts.join(
-        dropped, (owner == dropped["_owner"]) & (F.xxhash64("text") == dropped["_row"]), "left"
-    ).select(
+    # The lines that stay are picked by their places, so a document's cost grows with its lines alone.
+    places = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")
+    texts = texts.select("doc_id", owner.alias("_of"), F.xxhash64("text").alias("_hash"), F.split("text", "\n").alias("parts"))
+    left = F.when(F.col("gone").isNull(), F.col("parts")).otherwise(F.transform(places, lambda i: F.get("parts", i)))
+    return texts.join(dropped, (F.col("_of") == F.col("_owner")) & (F.col("_hash") == F.col("_row")), "left").select(
         "doc_id",
-        F.size(parts).cast("long").alias("n_lines"),
+        F.size("parts").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
-        kept.alias("kept"),
+        F.array_join(left, "\n").alias("kept"),
     )
