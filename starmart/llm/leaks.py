@@ -60,12 +60,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, length: in
     sketches = stored(item_sketches(items, share, length), "leak-sketches")
     wanted = items.select("item_id", F.array_distinct(shingles(F.col("words"), length)).alias("wanted"))
     wanted = stored(wanted.where(F.size("wanted") > 0), "leak-shingles")
+    # Only ids and hashes are joined with the sketches; the texts of what is found follow, each once per item.
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     found = (
-        docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-        .select("doc_id", "words", F.explode(shingle_hashes(F.col("words"), length)).alias("hash"))
+        docs.select("doc_id", "row", F.explode(shingle_hashes(plain_words(F.col("text")), length)).alias("hash"))
         .join(sketches, "hash")
-        .select("doc_id", "item_id", "words")
+        .select(F.col("doc_id").alias("found_id"), F.col("row").alias("found_row"), "item_id")
+        .distinct()
     )
+    found = docs.dropDuplicates(["doc_id", "row"]).join(
+        found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("row") == F.col("found_row"))
+    ).select("doc_id", "item_id", plain_words(F.col("text")).alias("words"))
     held = F.size(F.array_intersect("wanted", shingles(F.col("words"), length))) / F.size("wanted")
     return (
         found.join(wanted, "item_id")
