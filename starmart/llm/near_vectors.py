@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
-from starmart.llm.tables import stored
+from starmart.llm.tables import least_rows, stored
 
 _TILE = 1024
 
@@ -111,7 +111,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 16, sampl
     # Equal vectors are compared once and counted as many times as there are.
     unique = valid.groupBy("label", "raw").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
 
-    drawn = valid.orderBy(F.xxhash64("vec_id")).limit(sample).select("raw").collect()
+    drawn = least_rows(valid.select(F.xxhash64("vec_id").alias("pick"), "raw"), "pick", sample)
     by_length: dict[int, list[bytes]] = {}
     for row in drawn:
         by_length.setdefault(len(row.raw), []).append(bytes(row.raw))

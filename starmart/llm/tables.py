@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.session import shared_dir
@@ -53,6 +53,18 @@ def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     return ranges.join(shifts, same).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"), "count")
 
 
+def least_rows(rows: DataFrame, pick: str, most: int) -> list[Row]:
+    """The ``most`` rows with the smallest ``pick``, a column of evenly spread hashes.
+
+    Rows far above the expected limit are left out first, so that all tasks together send the driver about
+    twice what it keeps.
+    """
+    total = rows.count()
+    if total > 2 * most:
+        rows = rows.where(F.col(pick) < int(2**64 * (2 * most / total)) - 2**63)
+    return rows.orderBy(pick, *[c for c in rows.columns if c != pick]).limit(most).collect()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
