@@ -1,9 +1,10 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A sketch part is the five smallest hashes of a document's five-word runs, each run labelled with its
-occurrence number, in the order in which they stand in the text.  It is equal for documents that share
-most runs in the same order.  Documents with equal parts are candidates; two are near copies if an
-alignment matches at least 80 % of the longer one's words.
+A sketch part is the two smallest hashes of a document's three-word runs, each run labelled with its
+occurrence number, in the order in which they stand in the text.  Documents that share many runs in the
+same order have some equal parts.  Short texts have few runs, of which one changed word spoils most, so
+theirs have two words.  Documents with equal parts are candidates; two are near copies if an alignment
+matches at least 80 % of the longer one's words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from starmart.llm.components import components
 from starmart.llm.tables import stored
 from starmart.llm.text_arrays import PLAIN_WORD, bytes_and_offsets, hashed_words, mixed, row_groups, text_column, window_hashes
 
-_PICKED = 5
+_PICKED = 2
+#: Texts under the first number of words have parts from two-word runs alone, those up to the second from both.
+_SHORT = 13, 20
 _TILE = 256  # about as many texts of a group meet as many others in one call
 _ORDER = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
@@ -41,15 +44,15 @@ def labelled(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return runs
 
 
-def order_sketches(words: np.ndarray, firsts: np.ndarray, parts: int, length: int = 5) -> np.ndarray:
+def order_sketches(words: np.ndarray, firsts: np.ndarray, parts: int, length: int = 3) -> np.ndarray:
     """Sketch parts (documents x parts); zero for documents under ``length`` words."""
     runs, starts = window_hashes(words, firsts, length)
     counts = np.diff(starts)
     docs = np.arange(len(counts))
     owner = np.repeat(docs, counts)
     runs = labelled(runs, owner)
-    # About 16 hashes of a document lie below its limit; where too few do, all are taken.
-    limits = np.repeat((2.0**64 * np.minimum(1.0, 16 / np.maximum(counts, 1)) * (1 - 2**-52)).astype(np.uint64), counts)
+    # About eight hashes of a document lie below its limit; where too few do, all are taken.
+    limits = np.repeat((2.0**64 * np.minimum(1.0, 8 / np.maximum(counts, 1)) * (1 - 2**-52)).astype(np.uint64), counts)
     keys = np.zeros((len(counts), parts), np.uint64)
     for part in range(parts):
         hashes = runs * _ORDER[part]
@@ -68,6 +71,23 @@ def order_sketches(words: np.ndarray, firsts: np.ndarray, parts: int, length: in
     return keys
 
 
+def sketches_by_size(words: np.ndarray, firsts: np.ndarray, parts: int) -> np.ndarray:
+    """Sketch parts from runs that suit each document's length.
+
+    Near copies differ in length by a fifth at most, so two of them have at least half of the parts from
+    runs of one length.
+    """
+    keys = order_sketches(words, firsts, parts)
+    sizes = np.diff(firsts)
+    short = sizes <= _SHORT[1]
+    if short.any():
+        own = order_sketches(words[np.repeat(short, sizes)], np.concatenate([[0], np.cumsum(sizes[short])]), parts, 2)
+        both = sizes[short] >= _SHORT[0]
+        own[both, : parts // 2] = keys[short][both, : parts // 2]
+        keys[short] = own
+    return keys
+
+
 def matched_words(a: list[int], b: list[int], least: int) -> int:
     """Words that an alignment of ``a`` and ``b`` can match in order, if these are at least ``least``.
 
@@ -151,6 +171,8 @@ def _class_links(tile: pa.Table, share: float) -> pa.Table:
     words = [np.frombuffer(w.as_buffer(), np.uint32) for w in tile.column("words")]
     earlier = keys[:, : int(np.argmax(keys[0] == tile.column("key")[0].as_py()))]
     across = tile.column("low")[0] != tile.column("high")[0]
+    # What two texts have in common without regard to order, by the words' last bits, bounds what can match.
+    counts = np.stack([np.bincount(w % np.uint32(1024), minlength=1024) for w in words]).astype(np.int16 if n.max() < 2**15 else np.int64)
     links = []
     for i in range(len(classes) - 1):
         rest = slice(i + 1, None)
@@ -158,14 +180,16 @@ def _class_links(tile: pa.Table, share: float) -> pa.Table:
         if across:
             wanted &= blocks[rest] != blocks[i]
         at = np.flatnonzero(wanted) + i + 1
-        for j in at[(earlier[at] != earlier[i]).all(axis=1)]:
+        at = at[(earlier[at] != earlier[i]).all(axis=1)]
+        common = np.minimum(counts[at], counts[i]).sum(axis=1)
+        for j in at[common >= np.maximum(n[at], n[i]) * share - 1e-6]:
             if classes[i] != classes[j] and are_near(words[i], words[j], share):
                 links.append((classes[i], classes[j]))
                 classes[classes == classes[j]] = classes[i]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> DataFrame:
+def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 48) -> DataFrame:
     """Return doc_id and class_id, the smallest doc_id of its group of near copies, for every document.
 
     Words are runs of letters and digits without regard to case.  Equal word sequences form one text.
@@ -183,7 +207,7 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
                 for row, seed in zip(sums, (11, 12)):
                     np.cumsum(mixed(words ^ mixed(places.astype(np.uint64) * _ORDER[seed])), out=row[1:])
                 f1, f2 = (sums[:, firsts[1:]] - sums[:, firsts[:-1]]).view(np.int64)
-                keys = order_sketches(words, firsts, parts).view(np.int64)
+                keys = sketches_by_size(words, firsts, parts).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[first:last], pa.array(np.diff(firsts)), pa.array(f1), pa.array(f2),
@@ -240,8 +264,12 @@ def near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> Dat
     return found.unionByName(alone).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
-def without_near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 64) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
+def without_near_duplicates(docs: DataFrame, share: float = 0.8, parts: int = 48) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id; rows without an id stay.
+
+    Of rows that share an id, the one with the smallest text stands for the document.
+    """
     first = near_duplicates(docs, share, parts).where("doc_id = class_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    row = F.struct(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.struct("text", F.xxhash64(row))).alias("_row"))
+    return kept.select("_row.*").unionByName(docs.where(F.col("doc_id").isNull()))
