@@ -63,7 +63,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, length: in
     # Only ids and hashes are joined with the sketches; the texts of what is found follow, each once per item.
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     found = (
-        docs.select("doc_id", "row", F.explode(shingle_hashes(plain_words(F.col("text")), length)).alias("hash"))
+        docs.select("doc_id", "row", plain_words(F.col("text")).alias("words"))
+        .select("doc_id", "row", F.explode(shingle_hashes(F.col("words"), length)).alias("hash"))
         .join(sketches, "hash")
         .select(F.col("doc_id").alias("found_id"), F.col("row").alias("found_row"), "item_id")
         .distinct()
