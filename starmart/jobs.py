@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.plans import completions as comp
-from starmart.plans import deliveries
+from starmart.plans import deliveries, disruptions
 from starmart.plans import dimensions as dims
 from starmart.plans import reports
 from starmart.plans import trips as trip_plans
 from starmart.plans import views
 from starmart.plans.calendar import calendar_counts, holiday_days
-from starmart.plans.fact import FACT_COLUMNS, FACT_NULLABLE, PARTITION_COLUMN, fact_rows
+from starmart.plans.drivers import delay_drivers as fit_delay_drivers
+from starmart.plans.fact import FACT_COLUMNS, FACT_NULLABLE, FACT_TABLE, PARTITION_COLUMN, fact_rows, read_fact
 from starmart.plans.checks import RowChecks
 from starmart.plans.schemas import MAX_LENGTHS
 from starmart.plans.warehouse import (
@@ -602,6 +603,33 @@ def incident_window_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.incident_window_trips(wh, incidents, 3)
 
 
+def link_trip_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store in the fact which incident was affecting each trip's line at departure, and return the links.
+
+    The links go to a copy of the loaded fact, which later runs on the same inputs keep up to date.
+    """
+    wh = warehouse(spark, source_dir)
+    store = TableStore(spark, f"{shared_dir(spark)}/linked-{_fingerprint(spark, source_dir)}")
+    if not store.has("_copied"):
+        fact = wh.fact()
+        store.create_partitions(FACT_TABLE, fact.schema, PARTITION_COLUMN)
+        store.write_partitions(FACT_TABLE, fact, PARTITION_COLUMN, replace=True)
+        store.write("_copied", spark.createDataFrame([(1,)], "done int"))
+    incidents = disruptions.incident_starts(wh, read_source(spark, source_dir, "incident_log"))
+    disruptions.link_incidents(store, incidents)
+    return disruptions.trip_incidents(read_fact(store), incidents)
+
+
+def line_disruptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of at least three badly delayed or cancelled trips of a line, and whether the incident log has them."""
+    wh = warehouse(spark, source_dir)
+    return disruptions.line_disruptions(wh, disruptions.incident_starts(wh, read_source(spark, source_dir, "incident_log")))
+
+
+def delay_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes of delay that line, time of day, weather and incidents each add when the others are equal."""
+    return fit_delay_drivers(warehouse(spark, source_dir))
+
 
 def station_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations grouped into connected parts of the network by the trips run between them."""

@@ -227,8 +227,8 @@ def _severity_rank() -> F.Column:
     return F.when(c == "High", 3).when(c == "Medium", 2).when(c == "Low", 1)
 
 
-def incident_impact(wh: Warehouse) -> DataFrame:
-    """Trips grouped by the worst incident severity on their line and departure day, or None."""
+def with_incident_severity(trips: DataFrame, wh: Warehouse, day: str) -> DataFrame:
+    """Add ``incident_severity``, the worst of the incidents on the row's line_key on its ``day``, or None."""
     worst = (
         wh.dim_incident.filter(F.col("line_key").isNotNull() & F.col("incident_date").isNotNull())
         .groupBy("line_key", "incident_date")
@@ -241,14 +241,18 @@ def incident_impact(wh: Warehouse) -> DataFrame:
             ),
         )
     )
-    t = wh.fact().select(*TRIP_COLUMNS).withColumn("_dep_date", F.to_date("scheduled_departure"))
     # `worst` has one row per line and day, so the left join never counts a trip twice.
-    joined = t.join(
+    return trips.join(
         worst,
-        (t["line_key"] == worst["line_key"]) & (t["_dep_date"] == worst["incident_date"]),
+        (trips["line_key"] == worst["line_key"]) & (trips[day] == worst["incident_date"]),
         "left",
-    ).select(t["*"], F.coalesce(F.col("incident_severity"), F.lit("None")).alias("incident_severity"))
-    return _measured(joined, ["incident_severity"])
+    ).select(trips["*"], F.coalesce(F.col("incident_severity"), F.lit("None")).alias("incident_severity"))
+
+
+def incident_impact(wh: Warehouse) -> DataFrame:
+    """Trips grouped by the worst incident severity on their line and departure day, or None."""
+    t = wh.fact().select(*TRIP_COLUMNS).withColumn("_dep_date", F.to_date("scheduled_departure"))
+    return _measured(with_incident_severity(t, wh, "_dep_date"), ["incident_severity"])
 
 
 def peak_comparison(wh: Warehouse) -> DataFrame:
