@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.plans import completions as comp
 from starmart.plans import dimensions as dims
 from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN
+from starmart.plans.trips import prepare_trips
 from starmart.plans.warehouse import Warehouse, _apply_batches, load_warehouse, table_row_counts
 from starmart.sources.raw import read_source
 from starmart.sources.staging import stage_sources
@@ -45,6 +47,39 @@ def test_rerun_leaves_every_table_unchanged(spark, loaded):
     assert sorted(tuple(r) for r in table_row_counts(wh).collect()) == counts
 
 
+def test_first_load_makes_no_copy_of_new_trips(spark, data_root, scratch):
+    store = TableStore(spark, scratch)
+    load_warehouse(spark, f"{data_root}/sf0.001", store, LOAD_TS)
+    assert not store.has("_new_trips") and Warehouse(store).fact().count() > 0
+
+
+def test_trips_are_sorted_only_after_their_shuffle(spark, data_root):
+    prepared = prepare_trips(read_source(spark, f"{data_root}/sf0.001", "trip_feed"))
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
+def test_trip_keys_number_stored_ids(spark, data_root):
+    keyed = jobs.assign_trip_keys(spark, f"{data_root}/sf0.001")
+    assert "received_at" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_completed_fact_in_another_store(spark, loaded, scratch):
+    source, store = loaded
+    fact, other = Warehouse(store).fact(), TableStore(spark, scratch)
+    before = sorted(map(tuple, fact.collect()))
+    month = fact.agg(F.min(PARTITION_COLUMN)).first()[0]
+    trip = fact.filter(F.col(PARTITION_COLUMN) == month).agg(F.min("trip_id")).first()[0]
+    # A made-up notice for one trip: its month is rewritten, the others are taken as they are.
+    notice = spark.createDataFrame([(trip, "2024-01-15 14:10:00")], "txn_id long, accm_txn_complete_time string")
+    assert comp.apply_completions(store, notice, LOAD_TS, into=other) == [month]
+    assert sorted(map(tuple, Warehouse(store).fact().collect())) == before
+    completed = Warehouse(other).fact()
+    assert [(r.trip_id, r.txn_process_time_hours) for r in completed.where("accm_txn_complete_time IS NOT NULL").collect()] == [(trip, 2)]
+    lifecycle = ["accm_txn_complete_time", "txn_process_time_hours"]
+    assert completed.drop(*lifecycle).exceptAll(fact.drop(*lifecycle)).isEmpty() and completed.count() == len(before)
+
+
 def test_restart_after_partial_run_reaches_same_state(spark, loaded, scratch):
     source, store = loaded
     partial = TableStore(spark, scratch)
