@@ -140,6 +140,14 @@ def test_reports(spark, source):
     assert holidays == {"holiday": 2, "weekday": 1, "weekend": 1}
 
 
+def test_dimension_jobs_load_no_trips(spark, source, scratch):
+    for name in SOURCE_SCHEMAS:
+        if name not in ("trip_feed", "completion_feed"):
+            read_source(spark, source, name).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.upsert_station_dimension, jobs.upsert_incident_dimension, jobs.station_version_history, jobs.weather_by_source):
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, source).collect()))
+
+
 def test_completions(spark, source):
     rows = {r.trip_id: r for r in jobs.apply_trip_completions(spark, source).collect()}
     assert rows[1].accm_txn_complete_time == datetime(2024, 1, 15, 13, 5) and rows[1].txn_process_time_hours == 1
