@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.plans import completions as comp
 from starmart.plans import dimensions as dims
-from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN
+from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN, read_fact
 from starmart.plans.trips import prepare_trips
 from starmart.plans.warehouse import Warehouse, _apply_batches, load_warehouse, table_row_counts
 from starmart.sources.raw import read_source
@@ -64,6 +64,16 @@ def test_trip_keys_number_stored_ids(spark, data_root):
     assert "received_at" not in keyed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_completed_fact_is_written_in_one_pass(spark, loaded, scratch, monkeypatch):
+    source, store = loaded
+    reads = []
+    monkeypatch.setattr(comp, "read_fact", lambda *args: reads.append(args) or read_fact(*args))
+    feed = read_source(spark, source, "completion_feed")
+    months = comp.apply_completions(store, feed, LOAD_TS, into=TableStore(spark, scratch))
+    done = Warehouse(TableStore(spark, scratch)).fact().where("accm_txn_complete_time IS NOT NULL")
+    assert months == sorted(r[0] for r in done.select(PARTITION_COLUMN).distinct().collect()) and len(reads) == 1
+
+
 def test_completed_fact_in_another_store(spark, loaded, scratch):
     source, store = loaded
     fact, other = Warehouse(store).fact(), TableStore(spark, scratch)
