@@ -1,5 +1,6 @@
 """End to end on a handful of made-up extract rows whose expected results are worked out by hand."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -148,6 +149,11 @@ def test_dimension_jobs_load_no_trips(spark, source, scratch):
         assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, source).collect()))
 
 
+def test_routes_are_grouped_once(spark, source):
+    plan = jobs.approx_distinct_routes_by_line(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(line_\w+#\d+L?, ", plan)) == 2, plan
+
+
 def test_completions(spark, source):
     rows = {r.trip_id: r for r in jobs.apply_trip_completions(spark, source).collect()}
     assert rows[1].accm_txn_complete_time == datetime(2024, 1, 15, 13, 5) and rows[1].txn_process_time_hours == 1
