@@ -149,6 +149,12 @@ def test_dimension_jobs_load_no_trips(spark, source, scratch):
         assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, source).collect()))
 
 
+def test_incidents_meet_trips_summed_by_departure(spark, source):
+    # Trips of a line that depart together reach the join as one row.
+    plan = jobs.incident_window_trips(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(line_key#\d+L?, _(dep_s|groupingexpression)#", plan)
+
+
 def test_routes_are_grouped_once(spark, source):
     plan = jobs.approx_distinct_routes_by_line(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(line_\w+#\d+L?, ", plan)) == 2, plan
