@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from starmart.operators import assign_keys, latest_per_key, lookup_key, scd_classify, scd_mixed_apply, type1_upsert
+from starmart.operators.keys import spread
 
 T1 = datetime(2024, 1, 1, 1, 0)
 T2 = datetime(2024, 4, 1, 1, 0)
@@ -121,6 +122,12 @@ def test_ordered_keys_with_clustered_ids(spark):
     assert [k for _, k in got] == list(range(1, 3001))
 
 
+def test_large_tables_are_spread_over_more_tasks(spark):
+    ids = spark.range(10)
+    assert spread(ids, "id", 5_000_000).rdd.getNumPartitions() == 10
+    assert spread(ids, "id", 1000).rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_history_change_older_than_open_version_is_refused(spark):
     import pytest
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.plans import completions as comp
 from starmart.plans import dimensions as dims
-from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN, read_fact
-from starmart.plans.trips import prepare_trips
+from starmart.plans.fact import FACT_TABLE, PARTITION_COLUMN, placed_trips, read_fact, resolve_trips
+from starmart.plans.trips import ID_RANGE, prepare_trips
 from starmart.plans.warehouse import Warehouse, _apply_batches, load_warehouse, table_row_counts
 from starmart.sources.raw import read_source
 from starmart.sources.staging import stage_sources
@@ -59,6 +59,28 @@ def test_trips_are_sorted_only_after_their_shuffle(spark, data_root):
     assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
 
 
+def test_trips_are_shuffled_once_for_a_load(spark, loaded):
+    source, store = loaded
+    wh = Warehouse(store)
+    prepared = prepare_trips(read_source(spark, source, "trip_feed"), keep=[ID_RANGE])
+    placed = placed_trips(resolve_trips(prepared, wh.dim_line, wh.dim_station, wh.dim_date, wh.dim_weather))
+    assert placed._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
+    keys = [r.trip_key for r in wh.fact().orderBy("trip_id").select("trip_key").collect()]
+    assert keys == list(range(1, len(keys) + 1))
+
+
+def test_partitions_are_written_without_sorting_all_rows(spark, scratch):
+    store, setting = TableStore(spark, scratch), "spark.sql.maxConcurrentOutputFileWriters"
+    seen = []
+    note = lambda real: lambda *args: seen.append(spark.conf.get(setting)) or real(*args)
+    store.folder = note(store.folder)
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 600, 1, 1).selectExpr("id", "CAST(id % 60 AS int) AS part")
+    store.write_partitions("t", rows, "part")
+    assert int(seen[0]) > 0 and spark.conf.get(setting) == before
+    assert sorted(map(tuple, store.read_partitions("t", "part").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_trip_keys_number_stored_ids(spark, data_root):
     keyed = jobs.assign_trip_keys(spark, f"{data_root}/sf0.001")
     assert "received_at" not in keyed._jdf.queryExecution().executedPlan().toString()
