@@ -80,3 +80,16 @@ def test_reports_use_no_python_udf_or_cartesian_product(spark, data_root):
 def test_fact_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.delay_share(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<delay_category:string>" in plan
+
+
+def test_constraint_check_numbers_trips_without_their_other_columns(spark, data_root):
+    """However large the fact is, only ids are brought together for the rules on its key."""
+
+    def widths(plan):
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = [plan.output().size()] if plan.nodeName() == "Join" else []
+        return own + [w for child in children for w in widths(child)]
+
+    found = jobs.constraint_violations(spark, f"{data_root}/sf0.001")
+    joins = widths(found._jdf.queryExecution().optimizedPlan())
+    assert joins and max(joins) <= 4
